@@ -28,7 +28,7 @@ def layout_regex(pattern: Column) -> Column:
 def parse_strict(text: Column, pattern: Column) -> Column:
     """The text read as a timestamp without zone, or null unless it is a valid date."""
     parsed = F.try_to_timestamp(text, pattern)
-    ok = text.rlike(layout_regex(pattern)) & parsed.isNotNull() & (F.year(parsed) >= 1)
+    ok = F.regexp_like(text, layout_regex(pattern)) & parsed.isNotNull() & (F.year(parsed) >= 1)
     return F.when(ok, F.to_timestamp_ntz(text, pattern))
 
 
@@ -36,11 +36,11 @@ def is_valid_date(text: Column, pattern: Column) -> Column:
     """True when ``text`` is a real date or time in ``pattern``; false otherwise (never null)."""
     parsed = F.try_to_timestamp(text, pattern)
     return F.coalesce(
-        text.rlike(layout_regex(pattern)) & parsed.isNotNull() & (F.year(parsed) >= 1),
+        F.regexp_like(text, layout_regex(pattern)) & parsed.isNotNull() & (F.year(parsed) >= 1),
         F.lit(False),
     )
 
 
 def pattern_width(pattern: Column, as_of: Column) -> Column:
     """Length of the text that ``pattern`` produces (fixed-width patterns only)."""
-    return F.length(F.date_format(as_of, pattern))
+    return F.length(F.call_function("date_format", as_of, pattern))

@@ -21,12 +21,14 @@ from feedgate.operators.manifest import last_triggers, manifest_parse
 from feedgate.operators.names import checked_candidates, name_reason
 from feedgate.operators.records import FILE_KEY, data_files, file_headers, file_row_counts
 
-NULL_NAME = F.lit(None).cast("string")
+
+def _null_text() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _feed_row(feed_ids: DataFrame, reason: str, passed: bool = False) -> DataFrame:
     return feed_ids.select(
-        "subjob_id", NULL_NAME.alias("file_name"), F.lit(passed).alias("passed"), F.lit(reason).alias("reason")
+        "subjob_id", _null_text().alias("file_name"), F.lit(passed).alias("passed"), F.lit(reason).alias("reason")
     )
 
 
@@ -36,28 +38,17 @@ def empty_folders(feeds: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def check_trigger_file(feeds: DataFrame, objects: DataFrame, as_of: _dt.date = codes.DEFAULT_AS_OF) -> DataFrame:
-    """One finding per feed: is the first trigger (by name) present and well named?"""
+    """One finding per feed: is the first trigger (by name) present and well named?
+
+    ``NO_FOLDER`` when the folder is missing or empty, ``NO_TRIGGER`` when it
+    holds no trigger, else the name check of the first trigger in binary order.
+    """
     listed = classified_objects(feeds, objects)
-    per_feed = listed.groupBy("subjob_id").agg(
-        F.min(F.when(F.col("is_trigger"), F.col("file_name"))).alias("trigger_name")
-    )
     cfg = feeds.select("subjob_id", "trigger_prefix", "trigger_extension", "date_format")
     reason = name_reason(
         F.col("trigger_name"), F.col("trigger_prefix"), F.col("date_format"), F.col("trigger_extension"), F.lit(as_of)
     )
-    return (
-        cfg.join(per_feed, "subjob_id", "left")
-        .select(
-            "subjob_id",
-            F.col("trigger_name").alias("file_name"),
-            F.when(F.col("listed_any").isNull(), F.lit(codes.NO_FOLDER))
-            .when(F.col("trigger_name").isNull(), F.lit(codes.NO_TRIGGER))
-            .otherwise(reason)
-            .alias("reason"),
-        )
-        .withColumn("passed", F.col("reason") == codes.NAME_OK)
-        .select("subjob_id", "file_name", "passed", "reason")
-    ) if False else _check_trigger(cfg, listed, reason)
+    return _check_trigger(cfg, listed, reason)
 
 
 def _check_trigger(cfg: DataFrame, listed: DataFrame, reason: Column) -> DataFrame:
@@ -93,7 +84,7 @@ def data_file_findings(feeds: DataFrame, objects: DataFrame, as_of: _dt.date) ->
         .join(per_feed, "subjob_id", "left")
         .select(
             "subjob_id",
-            NULL_NAME.alias("file_name"),
+            _null_text().alias("file_name"),
             F.coalesce(F.col("any_ok") == 1, F.lit(False)).alias("passed"),
         )
         .withColumn(
@@ -123,7 +114,7 @@ def check_headers(feeds: DataFrame, objects: DataFrame, lines: DataFrame) -> Dat
         .select(*FILE_KEY, "header", F.coalesce(F.col("header") == F.col("headers"), F.lit(False)).alias("ok"))
     )
     none = _no_data_feeds(feeds, files).select(
-        "subjob_id", NULL_NAME.alias("file_name"), NULL_NAME.alias("header"), F.lit(False).alias("ok")
+        "subjob_id", _null_text().alias("file_name"), _null_text().alias("header"), F.lit(False).alias("ok")
     )
     return per_file.unionByName(none)
 
@@ -208,12 +199,14 @@ def invoice_month_findings(
     if calendar:
         gap = gap + 12 * (F.year(run_date) - F.year(invoice))
     reason = (
-        F.when(~valid, F.lit(codes.BAD_INVOICE_DATE))
+        F.when(~F.col("valid"), F.lit(codes.BAD_INVOICE_DATE))
         .when(F.col("month_gap") == F.col("invoice_month_diff"), F.lit(codes.MONTH_OK))
         .otherwise(F.lit(codes.MONTH_OUT_OF_RANGE))
     )
     return (
-        feeds.select("subjob_id", "invoice_month_diff", F.when(valid, gap).cast("int").alias("month_gap"))
+        feeds.select(
+            "subjob_id", "invoice_month_diff", valid.alias("valid"), F.when(valid, gap).cast("int").alias("month_gap")
+        )
         .withColumn("reason", reason)
         .select("subjob_id", "month_gap", (F.col("reason") == codes.MONTH_OK).alias("passed"), "reason")
     )
