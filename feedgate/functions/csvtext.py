@@ -67,9 +67,13 @@ def quote_transition(line: Column) -> tuple[Column, Column]:
 
 
 def split_fields(text: Column) -> Column:
-    """Split one CSV record's text into an array of unquoted text fields."""
+    """Split one CSV record's text into an array of unquoted text fields.
+
+    Records without any quote, the common case, take a plain split on commas;
+    only quoted records pay for the field regular expression.
+    """
     raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_MATCH), 1)
-    return F.transform(raw, _unquote)
+    return F.when(F.instr(text, '"') == 0, F.split(text, ",", -1)).otherwise(F.transform(raw, _unquote))
 
 
 def _unquote(field: Column) -> Column:

@@ -88,11 +88,14 @@ def record_lines(file_text: DataFrame) -> tuple[DataFrame, DataFrame]:
       started here continues on the next line), record_no;
     * ``blocks``: subjob_id, file_name, blk, starts -- records begun per block.
     """
-    body = file_text.where(F.col("line_no") >= 2).select(
-        *FILE_KEY,
-        "line_no",
-        (F.col("line_no") / F.lit(BLOCK)).cast("bigint").alias("blk"),
-        clean_line(F.col("line"), F.col("line_no")).alias("text"),
+    # Shuffle raw lines by (file, block) first: the block windows need exactly
+    # this distribution, and the per-line regular expressions below then run
+    # in the many post-shuffle tasks instead of the scan's few splits.
+    body = (
+        file_text.where(F.col("line_no") >= 2)
+        .select(*FILE_KEY, "line_no", (F.col("line_no") / F.lit(BLOCK)).cast("bigint").alias("blk"), "line")
+        .repartition(*FILE_KEY, "blk")
+        .select(*FILE_KEY, "line_no", "blk", clean_line(F.col("line"), F.col("line_no")).alias("text"))
     )
     t0, t1 = quote_transition(F.col("text"))
     body = (

@@ -12,9 +12,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedgate import codes
 from feedgate.operators import analysis, checks, history, inventory, manifest, names, records, rules, runs
+from feedgate.plans import validation_run
 from feedgate.sources import catalog
 from feedgate.sources.tables import HISTORY_SCHEMA, Landing, register_tables
 
@@ -324,3 +326,45 @@ def profile_catalog_table(spark: SparkSession, base: str, names_: tuple[str, ...
     for more in frames[1:]:
         out = out.unionByName(more)
     return out
+
+
+# Runs with side effects
+
+
+def _heaviest_feed(t: Landing) -> int:
+    """The configured feed with the most objects in its folder (ties: lowest id)."""
+    listed = inventory.file_inventory(t.feeds, t.objects).where("listing_error IS NULL")
+    top = listed.groupBy("subjob_id").count().orderBy(F.desc("count"), "subjob_id").first()
+    if top is None:
+        return t.feeds.agg(F.min("subjob_id")).first()[0]
+    return top["subjob_id"]
+
+
+def validate_feed_run(
+    spark: SparkSession, base: str, subjob_id: int | None = None, as_of: _dt.date = AS_OF
+) -> DataFrame:
+    """One feed's validation run into a fresh target folder; returns its audit rows.
+
+    Without ``subjob_id`` the feed with the most delivered objects is run.
+    """
+    t = _landing(spark, base)
+    feed = _heaviest_feed(t) if subjob_id is None else subjob_id
+    return validation_run.validate_feed_run(t, validation_run.RunTargets.fresh(spark), feed, as_of)
+
+
+def run_validation_batch(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """All feeds' validation run into a fresh target folder; returns its audit rows."""
+    t = _landing(spark, base)
+    return validation_run.run_validation_batch(t, validation_run.RunTargets.fresh(spark), as_of)
+
+
+def audit_log(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Audit rows of a run, appended to a fresh audit table and read back from it."""
+    t = _landing(spark, base)
+    targets = validation_run.RunTargets.fresh(spark)
+    rows = validation_run.run_validation_batch(t, targets, as_of)
+    return targets.audit.rows().join(
+        rows.select("subjob_id", "batch_rundate", "job_runid").distinct(),
+        ["subjob_id", "batch_rundate", "job_runid"],
+        "left_semi",
+    ).select(*runs.AUDIT_COLUMNS)
