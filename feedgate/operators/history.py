@@ -33,6 +33,11 @@ def _iso_date(text: Column) -> Column:
 
 def audit_history_clean(history: DataFrame) -> DataFrame:
     """Typed, distinct audit rows; rows with non-integer ids or bad dates are dropped."""
+    return audit_history_typed(history).distinct()
+
+
+def audit_history_typed(history: DataFrame) -> DataFrame:
+    """Typed audit rows, repeats kept; rows with non-integer ids or bad dates are dropped."""
     typed = history.select(
         _integer(F.col("rule_id")).alias("rule_id"),
         _integer(F.col("subjob_id")).alias("subjob_id"),
@@ -51,7 +56,7 @@ def audit_history_clean(history: DataFrame) -> DataFrame:
         & F.col("job_runid").isNotNull()
         & F.col("batch_rundate").isNotNull()
         & F.col("batchdate").isNotNull()
-    ).distinct()
+    )
 
 
 def latest_run_findings(clean: DataFrame) -> DataFrame:

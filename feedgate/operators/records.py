@@ -78,15 +78,12 @@ def _apply(state: Column, big_a: Column, big_b: Column) -> Column:
     return state.bitwiseAND(big_a).bitwiseXOR(big_b)
 
 
-def record_lines(file_text: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Resolve record boundaries of body lines (``line_no >= 2``).
-
-    Input: subjob_id, file_name, line_no, line.  Returns ``(lines, blocks)``:
+def line_summaries(file_text: DataFrame) -> DataFrame:
+    """Body lines (``line_no >= 2``) with what record splitting needs to know of them.
 
-    * ``lines``: subjob_id, file_name, line_no, text, state (0 = the line starts
-      outside quotes), start (the line starts a record), ends_open (a record
-      started here continues on the next line), record_no;
-    * ``blocks``: subjob_id, file_name, blk, starts -- records begun per block.
+    Input: subjob_id, file_name, line_no, line.  Output: subjob_id, file_name,
+    line_no, blk, text (the cleaned line), t0 and t1 (the line ends inside
+    quotes when it starts at a record start / inside quotes) and blank.
     """
     # Shuffle raw lines by (file, block) first: the block windows need exactly
     # this distribution, and the per-line regular expressions below then run
@@ -98,11 +95,29 @@ def record_lines(file_text: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select(*FILE_KEY, "line_no", "blk", clean_line(F.col("line"), F.col("line_no")).alias("text"))
     )
     t0, t1 = quote_transition(F.col("text"))
+    return body.withColumn("t0", t0).withColumn("t1", t1).withColumn("blank", is_blank(F.col("text")))
+
+
+def record_lines(file_text: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Resolve record boundaries of body lines (``line_no >= 2``).
+
+    Input: subjob_id, file_name, line_no, line.  Returns ``(lines, blocks)``:
+
+    * ``lines``: subjob_id, file_name, line_no, text, state (0 = the line starts
+      outside quotes), start (the line starts a record), ends_open (a record
+      started here continues on the next line), record_no;
+    * ``blocks``: subjob_id, file_name, blk, starts -- records begun per block.
+    """
+    return scan_lines(line_summaries(file_text))
+
+
+def scan_lines(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The prefix scan of :func:`record_lines` over :func:`line_summaries` rows.
+
+    Without a ``text`` column only the block counts are usable.
+    """
     body = (
-        body.withColumn("t0", t0)
-        .withColumn("t1", t1)
-        .withColumn("blank", is_blank(F.col("text")))
-        .withColumn("a", F.when(F.col("t0") == F.col("t1"), F.lit(0)).otherwise(F.lit(1)))
+        summary.withColumn("a", F.when(F.col("t0") == F.col("t1"), F.lit(0)).otherwise(F.lit(1)))
         .withColumn("b", F.col("t0"))
         .withColumn("flip", F.when((F.col("a") == 1) & (F.col("b") == 1), 1).otherwise(0))
     )
@@ -165,10 +180,11 @@ def record_lines(file_text: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = body.join(blocks, [*FILE_KEY, "blk"])
     state = F.when(F.col("blk_state") == 0, F.col("s0")).otherwise(F.col("s1"))
     run = F.when(F.col("blk_state") == 0, F.col("run0")).otherwise(F.col("run1"))
+    text = F.col("text") if "text" in summary.columns else F.lit(None).cast("string").alias("text")
     lines = lines.select(
         *FILE_KEY,
         "line_no",
-        "text",
+        text,
         state.alias("state"),
         ((state == 0) & ~F.col("blank")).alias("start"),
         (F.col("t0") == 1).alias("ends_open"),
@@ -201,7 +217,12 @@ def records(file_text: DataFrame) -> DataFrame:
 
 def record_counts(file_text: DataFrame) -> DataFrame:
     """Records per file that has body lines: subjob_id, file_name, row_cnt."""
-    _, blocks = record_lines(file_text)
+    return summary_counts(line_summaries(file_text))
+
+
+def summary_counts(summary: DataFrame) -> DataFrame:
+    """Records per file from :func:`line_summaries` rows: subjob_id, file_name, row_cnt."""
+    _, blocks = scan_lines(summary)
     return blocks.groupBy(*FILE_KEY).agg(F.sum("starts").cast("bigint").alias("row_cnt"))
 
 

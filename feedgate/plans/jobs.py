@@ -18,7 +18,9 @@ from feedgate import codes
 from feedgate.operators import analysis, checks, history, inventory, manifest, names, records, rules, runs
 from feedgate.plans import validation_run
 from feedgate.sources import catalog
-from feedgate.sources.tables import HISTORY_SCHEMA, Landing, register_tables
+from feedgate.session import fresh_dir
+from feedgate.sources.tables import HISTORY, HISTORY_SCHEMA, LINES, OBJECTS, Landing, read_stream, register_tables
+from feedgate.streaming import streams
 
 AS_OF = codes.DEFAULT_AS_OF
 
@@ -368,3 +370,34 @@ def audit_log(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFr
         ["subjob_id", "batch_rundate", "job_runid"],
         "left_semi",
     ).select(*runs.AUDIT_COLUMNS)
+
+
+# Streams, run until the input is exhausted
+
+
+def stream_validate_arrivals(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Name findings of every listed candidate, checked as a stream of arrivals."""
+    t = _landing(spark, base)
+    root = fresh_dir(spark, "arrivals")
+    arrivals = read_stream(spark, base, OBJECTS)
+    streams.validate_arrivals(t.feeds, arrivals, f"{root}/sink", f"{root}/checkpoint", as_of).awaitTermination()
+    return streams.arrivals_result(spark, f"{root}/sink")
+
+
+def stream_record_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Record counts per data file, maintained as file lines stream in."""
+    t = _landing(spark, base)
+    root = fresh_dir(spark, "counts")
+    lines = read_stream(spark, base, LINES)
+    streams.record_counts(
+        t.feeds, t.objects, lines, f"{root}/sink", f"{root}/state", f"{root}/checkpoint"
+    ).awaitTermination()
+    return streams.counts_result(spark, f"{root}/sink")
+
+
+def stream_audit_status(spark: SparkSession, base: str) -> DataFrame:
+    """Per-feed pass and fail counts, kept as audit rows stream in."""
+    root = fresh_dir(spark, "status")
+    rows = read_stream(spark, base, HISTORY)
+    streams.audit_status(rows, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
+    return streams.status_result(spark, f"{root}/sink")
