@@ -15,7 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedgate import codes
-from feedgate.operators import analysis, checks, history, inventory, manifest, names, records, rules, runs
+from feedgate.operators import (
+    analysis,
+    checks,
+    curated,
+    history,
+    inventory,
+    manifest,
+    names,
+    records,
+    risk,
+    rules,
+    runs,
+)
 from feedgate.plans import validation_run
 from feedgate.sources import catalog
 from feedgate.session import fresh_dir
@@ -401,3 +413,21 @@ def stream_audit_status(spark: SparkSession, base: str) -> DataFrame:
     rows = read_stream(spark, base, HISTORY)
     streams.audit_status(rows, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     return streams.status_result(spark, f"{root}/sink")
+
+
+# Curated stage and risk
+
+
+def curated_validation(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Checks on the records a run hands over for ingestion, per feed and column."""
+    t = _landing(spark, base)
+    ready = ingest_ready_records(spark, base, as_of)
+    counts = records.file_row_counts(t.feeds, t.objects, t.lines).join(
+        ready.select("subjob_id", "file_name").distinct(), ["subjob_id", "file_name"], "left_semi"
+    )
+    return curated.curated_validation(ready, counts)
+
+
+def failure_risk_model(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed, the risk that its next run fails, with a held-out check on its latest date."""
+    return risk.failure_risk_model(_clean_history(spark, base))
