@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedgate.operators.inventory import classified_objects
+from feedgate.operators.joins import join_to_listing
 
 # A declared count: optional sign and decimal digits, after trimming white space.
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -35,8 +36,7 @@ def manifest_parse(feeds: DataFrame, objects: DataFrame, lines: DataFrame) -> Da
     count_text = F.regexp_replace(F.get(parts, 1), r"^\s+|\s+$", "")
     declared = F.when(count_text.rlike(_INTEGER), F.expr("try_cast(regexp_replace(get(split(text, '[|]'), 1), '^\\\\s+|\\\\s+$', '') as bigint)"))
     entries = (
-        lines.select("object_key", "line_no", "line")
-        .join(trig, "object_key")
+        join_to_listing(lines.select("object_key", "line_no", "line"), trig, "object_key")
         .withColumn("text", text)
         .where(~F.col("text").rlike(r"^\s*\z"))
         .select(

@@ -36,6 +36,7 @@ from feedgate.functions.csvtext import (
     split_fields,
 )
 from feedgate.operators.inventory import classified_objects
+from feedgate.operators.joins import join_to_listing
 
 # Lines per scan block: bounds the rows one window partition holds.
 BLOCK = 4096
@@ -55,7 +56,7 @@ def data_files(feeds: DataFrame, objects: DataFrame) -> DataFrame:
 def file_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The physical lines of the given files: subjob_id, file_name, line_no, line."""
     keys = files.select("object_key", "subjob_id", "file_name")
-    return lines.select("object_key", "line_no", "line").join(keys, "object_key").drop("object_key")
+    return join_to_listing(lines.select("object_key", "line_no", "line"), keys, "object_key").drop("object_key")
 
 
 def _prefix_state(flips_before: Column, last_set: Column) -> tuple[Column, Column]:
@@ -246,9 +247,7 @@ def first_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Line 1 of each file that has one: subjob_id, file_name, raw_line, header."""
     keys = files.select("object_key", "subjob_id", "file_name")
     return (
-        lines.where(F.col("line_no") == 1)
-        .select("object_key", F.col("line").alias("raw_line"))
-        .join(keys, "object_key")
+        join_to_listing(lines.where(F.col("line_no") == 1).select("object_key", F.col("line").alias("raw_line")), keys, "object_key")
         .select(
             *FILE_KEY,
             "raw_line",
