@@ -144,3 +144,48 @@ class Model:
                 if (mad > 0 and dev > k * mad) or (mad == 0 and c != med):
                     out[(sid, key[1], c, med, mad, round(dev / mad, 9) if mad > 0 else None)] += 1
         return out
+
+
+def manifest_entries(model: Model, spark, base):
+    """Each feed's manifest entries: {(sid, file_name): declared_cnt}, from the last trigger by name."""
+    import re
+
+    lines = {}
+    for r in spark.read.parquet(f"{base}/object_lines.parquet").collect():
+        lines.setdefault(r["object_key"], []).append((r["line_no"], r["line"]))
+    out = {}
+    for sid in model.feeds:
+        found = model.manifest(sid)
+        if found is None:
+            continue
+        _, obj = found
+        for _, raw in sorted(lines.get(obj["object_key"], [])):
+            text = raw[:-1] if raw.endswith("\r") else raw
+            if text.strip() == "" or text.isspace():
+                continue
+            parts = text.split("|")
+            count = parts[1].strip(" ") if len(parts) > 1 else None
+            value = int(count) if count is not None and re.fullmatch(r"[+-]?[0-9]+", count) else None
+            out[(sid, parts[0])] = value
+    return out
+
+
+def reconcile_counts(model: Model, spark, base):
+    entries = manifest_entries(model, spark, base)
+    out = Counter()
+    for sid in model.feeds:
+        keys = [k for k in model.data if k[0] == sid]
+        if not keys:
+            out[(sid, None, False, "NO_DATA_FILES", None, None)] += 1
+        elif model.manifest(sid) is None:
+            out[(sid, None, False, "NO_MANIFEST", None, None)] += 1
+        else:
+            for key in keys:
+                cnt = model.row_cnt(key)
+                if key not in entries:
+                    reason, declared = "NOT_IN_MANIFEST", None
+                else:
+                    declared = entries[key]
+                    reason = "BAD_MANIFEST_COUNT" if declared is None else ("COUNT_OK" if declared == cnt else "COUNT_MISMATCH")
+                out[(sid, key[1], reason == "COUNT_OK", reason, declared, cnt)] += 1
+    return out

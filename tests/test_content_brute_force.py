@@ -34,3 +34,35 @@ def test_matches_model(spark, request, models, name, tables):
     want = Counter({tuple(k): v for k, v in getattr(models[tables], name)().items()})
     want = Counter({tuple(round(x, 9) if isinstance(x, float) else x for x in k): v for k, v in want.items()})
     assert got == want, (list((want - got).items())[:5], list((got - want).items())[:5])
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_reconcile_counts_matches_model(spark, request, models, tables):
+    from brute import reconcile_counts
+
+    base = request.getfixturevalue(tables)
+    got = rows_of_spark(jobs.reconcile_counts(spark, base))
+    assert got == reconcile_counts(models[tables], spark, base)
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_estimates_stay_within_bounds(spark, request, tables):
+    base = request.getfixturevalue(tables)
+    recs = jobs.csv_scan(spark, base).collect()
+    exact = {}
+    for r in recs:
+        exact.setdefault(r["subjob_id"], set()).add(tuple(r["fields"]))
+    for row in jobs.approx_distinct_records_per_feed(spark, base).collect():
+        truth = len(exact[row["subjob_id"]])
+        assert abs(row["distinct_est"] - truth) <= 0.1 * truth
+    counts = {}
+    for r in jobs.file_row_counts(spark, base).collect():
+        counts.setdefault(r["subjob_id"], []).append(r["row_cnt"])
+    for row in jobs.approx_records_per_file_quantiles(spark, base).collect():
+        values = sorted(counts[row["subjob_id"]])
+        n = len(values)
+        slack = max(1, int(0.01 * n))
+        assert row["files"] == n
+        for q, got in ((0.5, row["p50"]), (0.95, row["p95"])):
+            ranks = [i for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= slack + 1
