@@ -31,6 +31,10 @@ def work_dir(spark: SparkSession) -> str:
     places them under this folder, which on a cluster must be shared storage.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        # A folder given to SparkContext.setCheckpointDir counts as well.
+        chosen = spark.sparkContext._jsc.sc().getCheckpointDir()
+        path = chosen.get() if chosen.isDefined() else None
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs "
@@ -46,5 +50,6 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
 
 def checkpointed(df, spark: SparkSession):
     """Cut lineage by writing ``df`` to the shared checkpoint folder."""
-    spark.sparkContext.setCheckpointDir(work_dir(spark))
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(work_dir(spark))
     return df.checkpoint(eager=True)
