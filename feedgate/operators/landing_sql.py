@@ -273,3 +273,40 @@ WITH {_LISTED}, {_LABELLED}, {_MANIFEST}
 SELECT m.subjob_id, m.file_name, m.declared_cnt FROM manifest m
 WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.subjob_id = m.subjob_id AND l.file_name = m.file_name)
 """
+
+
+def _parsed(text: str) -> str:
+    """SQL timestamp of ``text`` read with the feed's ``p.date_format``."""
+    return (
+        f"CASE p.date_format WHEN 'yyyyMMdd' THEN try_strptime({text}, '%Y%m%d') "
+        f"WHEN 'yyyy-MM-dd' THEN try_strptime({text}, '%Y-%m-%d') "
+        f"WHEN 'ddMMyyyy' THEN try_strptime({text}, '%d%m%Y') "
+        f"WHEN 'yyyyMMddHHmmss' THEN try_strptime({text}, '%Y%m%d%H%M%S') END"
+    )
+
+
+# Well-dated data files with the date or time their name carries.
+_DATED = f"""
+dated AS (
+    SELECT c.subjob_id, c.file_name, c.last_modified,
+        CAST({_parsed(_DATA_SLICE)} AS TIMESTAMP) AS name_ts
+    FROM labelled c
+    JOIN feed_config f USING (subjob_id)
+    JOIN patterns p ON p.date_format = f.date_format
+    WHERE c.is_data AND {_valid(_DATA_SLICE)}
+)"""
+
+FILE_NAME_DATES = f"""
+WITH {_LISTED}, {_LABELLED}, {_PATTERNS}, {_DATED}
+SELECT subjob_id, file_name, name_ts, CAST(name_ts AS DATE) AS name_date FROM dated
+"""
+
+LATE_UPLOADS = f"""
+WITH {_LISTED}, {_LABELLED}, {_PATTERNS}, {_DATED},
+lags AS (
+    SELECT *, CAST(trunc((epoch_us(CAST(timezone('UTC', last_modified) AS TIMESTAMP)) - epoch_us(name_ts))
+                         / 3600000000.0) AS BIGINT) AS lag_hours_actual
+    FROM dated
+)
+SELECT subjob_id, file_name, name_ts, last_modified, lag_hours_actual FROM lags WHERE lag_hours_actual > 48
+"""

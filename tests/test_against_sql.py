@@ -30,6 +30,8 @@ CASES = {
     "check_invoice_month": (jobs.check_invoice_month, landing_sql.CHECK_INVOICE_MONTH),
     "check_invoice_month_calendar": (jobs.check_invoice_month_calendar, landing_sql.CHECK_INVOICE_MONTH_CALENDAR),
     "manifest_parse": (jobs.manifest_parse, landing_sql.MANIFEST_PARSE),
+    "file_name_dates": (jobs.file_name_dates, landing_sql.FILE_NAME_DATES),
+    "late_uploads": (jobs.late_uploads, landing_sql.LATE_UPLOADS),
     "missing_deliveries": (jobs.missing_deliveries, landing_sql.MISSING_DELIVERIES),
     "audit_history_clean": (jobs.audit_history_clean, history_sql.AUDIT_HISTORY_CLEAN),
     "latest_run_findings": (jobs.latest_run_findings, history_sql.LATEST_RUN_FINDINGS),
