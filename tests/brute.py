@@ -189,3 +189,16 @@ def reconcile_counts(model: Model, spark, base):
                     reason = "BAD_MANIFEST_COUNT" if declared is None else ("COUNT_OK" if declared == cnt else "COUNT_MISMATCH")
                 out[(sid, key[1], reason == "COUNT_OK", reason, declared, cnt)] += 1
     return out
+
+
+def duplicate_deliveries(model: Model):
+    groups = defaultdict(list)
+    for (sid, name), (obj, ordered) in model.data.items():
+        if obj["size_bytes"] > 0:
+            groups[(sid, tuple(ordered))].append(name)
+    out = Counter()
+    for (sid, _), names in groups.items():
+        if len(names) >= 2:
+            for name in names:
+                out[(sid, name, min(names), len(names))] += 1
+    return out

@@ -66,3 +66,36 @@ def test_estimates_stay_within_bounds(spark, request, tables):
         for q, got in ((0.5, row["p50"]), (0.95, row["p95"])):
             ranks = [i for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(i - q * n) for i in ranks) <= slack + 1
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_duplicate_deliveries_match_model(spark, request, models, tables):
+    from brute import duplicate_deliveries
+
+    base = request.getfixturevalue(tables)
+    assert rows_of_spark(jobs.duplicate_deliveries(spark, base)) == duplicate_deliveries(models[tables])
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_ingest_ready_records_bind_fields_of_accepted_files(spark, request, models, tables):
+    base = request.getfixturevalue(tables)
+    model = models[tables]
+    findings = jobs.validate_feeds(spark, base).collect()
+    failed_feeds = set()
+    verdict = {}
+    for f in findings:
+        verdict.setdefault((f["subjob_id"], f["rule_id"]), []).append(f["passed"])
+    failed_feeds = {sid for (sid, _), passes in verdict.items() if not any(passes)}
+    bad_files = {(f["subjob_id"], f["file_name"]) for f in findings if not f["passed"] and f["file_name"] is not None}
+    want = Counter()
+    for key in model.data:
+        if key[0] in failed_feeds or key in bad_files:
+            continue
+        names = model.feeds[key[0]]["headers"].split("|")
+        for no, fields in enumerate(model.records(key), start=1):
+            bound = {}
+            for i, n in enumerate(names):
+                if n not in bound:
+                    bound[n] = fields[i] if i < len(fields) else None
+            want[(key[0], key[1], no, tuple(sorted(bound.items())))] += 1
+    assert rows_of_spark(jobs.ingest_ready_records(spark, base)) == want
