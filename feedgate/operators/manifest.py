@@ -34,7 +34,7 @@ def manifest_parse(feeds: DataFrame, objects: DataFrame, lines: DataFrame) -> Da
     text = F.regexp_replace(F.col("line"), "\r\\z", "")
     parts = F.split(F.col("text"), "[|]")
     count_text = F.regexp_replace(F.get(parts, 1), r"^\s+|\s+$", "")
-    declared = F.when(count_text.rlike(_INTEGER), F.expr("try_cast(regexp_replace(get(split(text, '[|]'), 1), '^\\\\s+|\\\\s+$', '') as bigint)"))
+    declared = F.when(count_text.rlike(_INTEGER), count_text.try_cast("bigint"))
     entries = (
         join_to_listing(lines.select("object_key", "line_no", "line"), trig, "object_key")
         .withColumn("text", text)
