@@ -85,18 +85,44 @@ def classified_objects(feeds: DataFrame, objects: DataFrame) -> DataFrame:
     return label_objects(feeds, folder_objects(feeds, objects))
 
 
+def rank_within(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Add ``name_rank``: the 1-based position of each row by ``order`` within ``group``.
+
+    A window per group would hold a hot group (one feed with millions of
+    files) in one task.  Instead the rows are range-partitioned and sorted by
+    (group, order), each row takes its index within its partition, and a
+    group's rank is that index plus the rows of the group in earlier
+    partitions -- read from one small row per (partition, group).  ``order``
+    must be unique within a group.
+    """
+    keys = [*group, order]
+    placed = (
+        rows.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    )
+    pieces = placed.groupBy("_part", *group).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_idx").alias("_first")
+    )
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    return (
+        placed.join(pieces, ["_part", *group])
+        .withColumn("name_rank", (F.col("_idx") - F.col("_first") + F.col("_before") + 1).cast("bigint"))
+        .drop("_part", "_idx", "_rows", "_first", "_before")
+    )
+
+
 def classify_files(feeds: DataFrame, objects: DataFrame) -> DataFrame:
     """Label each folder object and rank it by name among objects of its kind.
 
     name_rank is the 1-based position by file_name (binary order) among the
     feed's objects with the same is_trigger value.
     """
-    by_kind = Window.partitionBy("subjob_id", "is_trigger").orderBy("file_name")
-    return classified_objects(feeds, objects).select(
-        "subjob_id",
-        "file_name",
-        "is_trigger",
-        "is_candidate",
-        "is_data",
-        F.row_number().over(by_kind).cast("bigint").alias("name_rank"),
+    labelled = classified_objects(feeds, objects).select(
+        "subjob_id", "file_name", "is_trigger", "is_candidate", "is_data"
+    )
+    return rank_within(labelled, ["subjob_id", "is_trigger"], "file_name").select(
+        "subjob_id", "file_name", "is_trigger", "is_candidate", "is_data", "name_rank"
     )
