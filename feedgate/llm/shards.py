@@ -58,8 +58,8 @@ def token_sequences(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> Da
             )
 
         for whole in batches:
-            for at in range(0, whole.num_rows, 200):
-                held += b"".join(ids + end for ids in encoder.encode(whole["text"].slice(at, 200).to_pylist()))
+            for at in range(0, whole.num_rows, 1000):
+                held += b"".join(ids + end for ids in encoder.encode(whole["text"].slice(at, 1000).to_pylist()))
                 full = len(held) // (4 * length)
                 if full:
                     yield packed(held[: 4 * length * full], row)

@@ -11,7 +11,7 @@ from feedgate.llm.packing import CAPACITY, pack_documents, place
 from feedgate.llm.tokens import WordTokenizer, default_tokenizer
 
 SCHEMA = "length string, doc_id long, text string, start long"
-ODD = ["", None, " ", "a", "caf́e \x1c x\x1fy", "it's <|endoftext|> don't", "\x01 a\x01b", "ΑΣ ́x   𝄞", "x" * 5000]
+ODD = ["", None, " ", "a", "caf́e \x1c x\x1fy", "it's <|endoftext|> don't", "\x01 a\x01b", "ΑΣ ́x   𝄞", "x" * 5000, "J\u030c I\u0307 \u212a\u00c5 ÅÉ ñ\u00a0b\u2003c 12½Ⅷ \x7f\x00 ẞ don't..'s 漢字 हिन्दी <| |>"]
 
 
 @pytest.fixture(scope="module")
