@@ -8,10 +8,11 @@ long lists of frequent shingles are skipped.  Where two sets meet, their signatu
 tell how often they collide in all, and pairs above the threshold are confirmed on
 the full sets.
 
-A large group of near copies is not compared pair by pair.  First each list's sets
-meet only its most central one, which joins nearly all of such a group.  Then only
-sets that are still in different components meet, so no link between components is
-lost.
+A large group of near copies is not listed pair by pair.  First each list's sets meet
+only its most central one, which joins nearly all of such a group.  Then only sets
+that are still in different components meet, so no link between components is lost:
+small components pair by pair, a large one by sending it the sets that share a list
+with it, which are counted against all its members at once.
 
 Two sets of similarity 0.8 collide in fewer than ``MATCHES`` of ``COORDINATES``
 coordinates about once in a million times.
@@ -39,6 +40,10 @@ from feedgate.sources.tables import read_table
 
 COORDINATES = 32
 MATCHES = 14
+#: Members from which on a component is large.
+LARGE = 32
+#: Sets of either side that one task holds when sets visit a large component.
+BLOCK_SETS = 512
 #: Least similarity of linked documents, in hundredths.
 SIMILARITY = 80
 
@@ -123,34 +128,37 @@ def central_pairs(lists: DataFrame) -> DataFrame:
     return met.select(F.least("l.set_id", "c.set_id").alias("a"), F.greatest("l.set_id", "c.set_id").alias("b")).distinct()
 
 
-def remaining_pairs(lists: DataFrame, linked: DataFrame) -> DataFrame:
-    """Candidate pairs of sets that share a list but not a component.
+def open_lists(lists: DataFrame, linked: DataFrame) -> DataFrame:
+    """The lists whose sets are in several components, with each set's ``component`` and whether that is ``large``."""
+    sizes = linked.groupBy("component").agg((F.count("*") >= LARGE).alias("large"))
+    named = linked.join(sizes, "component").withColumnRenamed("node", "set_id")
+    rows = lists.join(named, "set_id", "left").withColumns({"component": F.coalesce("component", "set_id"), "large": F.coalesce("large", F.lit(False))})
+    several = rows.groupBy("at", "value").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most")
+    return rows.join(several.select("at", "value"), ["at", "value"])
 
-    In each list, sets of the most central one's component meet only the others.  A
-    pair is made in the first of its lists alone.
+
+def remaining_pairs(rows: DataFrame) -> DataFrame:
+    """Candidate pairs of sets that share a list but not a component, neither of them in a large one.
+
+    A pair is made in the first of its lists alone.
     """
-    rows = lists.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    main = rows.groupBy("at", "value").agg(
-        F.max_by("component", F.struct("weight", "set_id")).alias("main"), F.min("component").alias("least"), F.max("component").alias("most")
-    )
-    rows = saved(rows.join(main.filter("least <> most").drop("least", "most"), ["at", "value"]), "open-lists")
     both = _collisions("l", "r")
     first = both.bitwiseAND(F.col("l.posted")).bitwiseAND(F.col("r.posted")) % F.pow(F.lit(2), F.col("l.at")).cast("long") == 0
-    met = rows.filter("component <> main").alias("l").join(
+    rows = rows.filter("NOT large")
+    met = rows.alias("l").join(
         rows.alias("r"),
         (F.col("l.at") == F.col("r.at"))
         & (F.col("l.value") == F.col("r.value"))
+        & (F.col("l.set_id") < F.col("r.set_id"))
         & (F.col("l.component") != F.col("r.component"))
-        & ((F.col("r.component") == F.col("r.main")) | (F.col("l.set_id") < F.col("r.set_id")))
         & (F.bit_count(both) >= MATCHES)
         & first,
     )
     return met.select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
-    """The pairs whose full shingle sets are alike enough; only their documents are read again."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+def full_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """The shingles of the sets in ``ids``; only their documents are read again."""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -159,6 +167,14 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int) ->
                 found = [s.tobytes() for s in shingle_sets(batch["text"].to_pylist(), words)]
                 yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(found, pa.binary())], ["set_id", "shingles"])
 
+    wanted = sets.join(ids, "set_id").select("set_id", "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set_id", "text")
+    return texts.mapInArrow(full, "set_id binary, shingles binary")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """The pairs whose full shingle sets are alike enough."""
+
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
@@ -169,12 +185,57 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int) ->
             out.append(100 * common >= SIMILARITY * (len(a) + len(b) - common))
         return pa.array(out, pa.bool_())
 
-    wanted = sets.join(ids, "set_id").select("set_id", "doc_id", "n_shingles")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id").select("set_id", "text").mapInArrow(full, "set_id binary, shingles binary")
-    left, right = (texts.select(F.col("set_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
+    found = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), docs, sets, words)
+    left, right = (found.select(F.col("set_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     return pairs.join(left, "a").join(right, "b").filter(alike("of_a", "of_b")).select("a", "b")
 
 
+def links_to_large(rows: DataFrame, linked: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """A link for every set that is alike to a member of a large component it shares a list with.
+
+    Components and their visitors are cut into blocks; a task counts the shingles that
+    each visitor has in common with every member of a block.
+    """
+    large = rows.filter("large").select("at", "value", F.col("component").alias("host")).distinct()
+    # Of two large components, one visits the other.
+    visits = rows.join(large, ["at", "value"]).filter("component <> host AND (NOT large OR component < host)").select("set_id", "host").distinct()
+    visits = saved(visits, "visits")
+    members = linked.join(visits.select(F.col("host").alias("component")).distinct(), "component").select(F.col("node").alias("set_id"), F.col("component").alias("host"))
+    blocks = (F.floor(F.count("*") / BLOCK_SETS) + 1).cast("int")
+    sizes = visits.groupBy("host").agg(blocks.alias("visiting")).join(members.groupBy("host").agg(blocks.alias("own")), "host")
+    shingles = saved(full_sets(visits.select("set_id").union(members.select("set_id")).distinct(), docs, sets, words), "full-sets")
+    key = ["host", "own_block", "visiting_block"]
+
+    def dealt(side: DataFrame, mine: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("set_id"), F.col(mine)).cast("int").alias(f"{mine}_block")
+        spread = side.join(sizes, "host").select("set_id", "host", block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"))
+        spread = spread.join(shingles, "set_id")
+        return spread.toDF(*spread.columns)  # both sides come from one table; this tells their columns apart
+
+    def compare(visitors: pa.Table, own: pa.Table) -> pa.Table:
+        found: list = [[], []]
+        if visitors.num_rows and own.num_rows:
+            held = [np.frombuffer(b, np.uint64) for b in own["shingles"].to_pylist()]
+            sizes = np.array([len(h) for h in held])
+            whole, owner = np.concatenate(held), np.repeat(np.arange(len(held)), sizes)
+            order = whole.argsort(kind="stable")
+            whole, owner = whole[order], owner[order]
+            for name, blob in zip(visitors["set_id"].to_pylist(), visitors["shingles"].to_pylist()):
+                asked = np.frombuffer(blob, np.uint64)
+                low, high = np.searchsorted(whole, asked), np.searchsorted(whole, asked, "right")
+                counts = high - low
+                at = np.repeat(low - np.concatenate([[0], counts.cumsum()[:-1]]), counts) + np.arange(counts.sum())
+                common = np.bincount(owner[at], minlength=len(held))
+                alike = np.flatnonzero(100 * common >= SIMILARITY * (len(asked) + sizes - common))
+                if len(alike):
+                    found[0].append(name)
+                    found[1].append(own["set_id"][int(alike[0])].as_py())
+        return pa.table({"a": pa.array(found[0], pa.binary()), "b": pa.array(found[1], pa.binary())})
+
+    visitors, owned = dealt(visits, "visiting", "own"), dealt(members, "own", "visiting")
+    return visitors.groupBy(*key).cogroup(owned.groupBy(*key)).applyInArrow(compare, "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) per document; linked documents share a component.
 
@@ -190,7 +251,9 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     )
     lists = saved(posting_lists(sets), "posting-lists")
     links = saved(confirmed(saved(central_pairs(lists), "pairs"), docs, sets, words), "links")
-    more = confirmed(saved(remaining_pairs(lists, components(links)), "pairs"), docs, sets, words)
+    linked = components(links)
+    rows = saved(open_lists(lists, linked), "open-lists")
+    more = confirmed(saved(remaining_pairs(rows), "pairs"), docs, sets, words).union(links_to_large(rows, linked, docs, sets, words))
     linked = saved(components(links.union(more)), "components")
     named = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
