@@ -11,8 +11,8 @@ the full sets.
 A large group of near copies is not listed pair by pair.  First each list's sets meet
 only its most central one, which joins nearly all of such a group.  Then only sets
 that are still in different components meet, so no link between components is lost:
-small components pair by pair, a large one by sending it the sets that share a list
-with it, which are counted against all its members at once.
+in a large group of candidates, those left apart are counted against all members of a
+block at once; everywhere else, sets that share a list meet pair by pair.
 
 Two sets of similarity 0.8 collide in fewer than ``MATCHES`` of ``COORDINATES``
 coordinates about once in a million times.
@@ -40,9 +40,9 @@ from feedgate.sources.tables import read_table
 
 COORDINATES = 32
 MATCHES = 14
-#: Members from which on a component is large.
+#: Members from which on a group of candidates is large.
 LARGE = 32
-#: Sets of either side that one task holds when sets visit a large component.
+#: Sets of either side that one task counts against each other.
 BLOCK_SETS = 512
 #: Least similarity of linked documents, in hundredths.
 SIMILARITY = 80
@@ -128,29 +128,32 @@ def central_pairs(lists: DataFrame) -> DataFrame:
     return met.select(F.least("l.set_id", "c.set_id").alias("a"), F.greatest("l.set_id", "c.set_id").alias("b")).distinct()
 
 
-def open_lists(lists: DataFrame, linked: DataFrame) -> DataFrame:
-    """The lists whose sets are in several components, with each set's ``component`` and whether that is ``large``."""
-    sizes = linked.groupBy("component").agg((F.count("*") >= LARGE).alias("large"))
-    named = linked.join(sizes, "component").withColumnRenamed("node", "set_id")
-    rows = lists.join(named, "set_id", "left").withColumns({"component": F.coalesce("component", "set_id"), "large": F.coalesce("large", F.lit(False))})
-    several = rows.groupBy("at", "value").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most")
-    return rows.join(several.select("at", "value"), ["at", "value"])
+def grouped(sets: DataFrame, pairs: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each set with its ``component`` of confirmed links and, if it is large, its ``group`` of candidates."""
+    groups = components(pairs).withColumnRenamed("component", "group")
+    large = groups.groupBy("group").agg(F.count("*").alias("members")).filter(F.col("members") >= LARGE).select("group")
+    found = sets.select("set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
+    found = found.join(groups.join(large, "group").withColumnRenamed("node", "set_id"), "set_id", "left")
+    return found.withColumn("component", F.coalesce("component", "set_id"))
 
 
-def remaining_pairs(rows: DataFrame) -> DataFrame:
-    """Candidate pairs of sets that share a list but not a component, neither of them in a large one.
+def remaining_pairs(lists: DataFrame, named: DataFrame) -> DataFrame:
+    """Candidate pairs of sets that share a list but neither a component nor a large group.
 
     A pair is made in the first of its lists alone.
     """
+    rows = lists.join(named, "set_id")
+    several = rows.groupBy("at", "value").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most")
+    rows = saved(rows.join(several.select("at", "value"), ["at", "value"]), "open-lists")
     both = _collisions("l", "r")
     first = both.bitwiseAND(F.col("l.posted")).bitwiseAND(F.col("r.posted")) % F.pow(F.lit(2), F.col("l.at")).cast("long") == 0
-    rows = rows.filter("NOT large")
     met = rows.alias("l").join(
         rows.alias("r"),
         (F.col("l.at") == F.col("r.at"))
         & (F.col("l.value") == F.col("r.value"))
         & (F.col("l.set_id") < F.col("r.set_id"))
         & (F.col("l.component") != F.col("r.component"))
+        & ~F.coalesce(F.col("l.group") == F.col("r.group"), F.lit(False))
         & (F.bit_count(both) >= MATCHES)
         & first,
     )
@@ -190,25 +193,25 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int) ->
     return pairs.join(left, "a").join(right, "b").filter(alike("of_a", "of_b")).select("a", "b")
 
 
-def links_to_large(rows: DataFrame, linked: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
-    """A link for every set that is alike to a member of a large component it shares a list with.
+def links_in_groups(named: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
+    """Links between components within each large group of candidates.
 
-    Components and their visitors are cut into blocks; a task counts the shingles that
-    each visitor has in common with every member of a block.
+    Sets outside the group's largest component visit all its members, cut into blocks; a
+    task counts the shingles that each visitor has in common with every member of a
+    block, and names one link to each component.
     """
-    large = rows.filter("large").select("at", "value", F.col("component").alias("host")).distinct()
-    # Of two large components, one visits the other.
-    visits = rows.join(large, ["at", "value"]).filter("component <> host AND (NOT large OR component < host)").select("set_id", "host").distinct()
-    visits = saved(visits, "visits")
-    members = linked.join(visits.select(F.col("host").alias("component")).distinct(), "component").select(F.col("node").alias("set_id"), F.col("component").alias("host"))
+    members = saved(named.filter("group IS NOT NULL").select("set_id", "component", F.col("group").alias("host")), "groups")
+    main = members.groupBy("host", "component").agg(F.count("*").alias("size")).groupBy("host").agg(F.max_by("component", F.struct("size", "component")).alias("main"))
+    visits = members.join(main, "host").filter("component <> main").drop("main")
+    members = members.join(visits.select("host").distinct(), "host")
     blocks = (F.floor(F.count("*") / BLOCK_SETS) + 1).cast("int")
     sizes = visits.groupBy("host").agg(blocks.alias("visiting")).join(members.groupBy("host").agg(blocks.alias("own")), "host")
-    shingles = saved(full_sets(visits.select("set_id").union(members.select("set_id")).distinct(), docs, sets, words), "full-sets")
+    shingles = saved(full_sets(members.select("set_id"), docs, sets, words), "full-sets")
     key = ["host", "own_block", "visiting_block"]
 
     def dealt(side: DataFrame, mine: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64("set_id"), F.col(mine)).cast("int").alias(f"{mine}_block")
-        spread = side.join(sizes, "host").select("set_id", "host", block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"))
+        spread = side.join(sizes, "host").select("set_id", "component", "host", block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block"))
         spread = spread.join(shingles, "set_id")
         return spread.toDF(*spread.columns)  # both sides come from one table; this tells their columns apart
 
@@ -220,16 +223,17 @@ def links_to_large(rows: DataFrame, linked: DataFrame, docs: DataFrame, sets: Da
             whole, owner = np.concatenate(held), np.repeat(np.arange(len(held)), sizes)
             order = whole.argsort(kind="stable")
             whole, owner = whole[order], owner[order]
-            for name, blob in zip(visitors["set_id"].to_pylist(), visitors["shingles"].to_pylist()):
+            names, of = own["set_id"].to_pylist(), own["component"].to_pylist()
+            for name, component, blob in zip(*(visitors[c].to_pylist() for c in ("set_id", "component", "shingles"))):
                 asked = np.frombuffer(blob, np.uint64)
                 low, high = np.searchsorted(whole, asked), np.searchsorted(whole, asked, "right")
                 counts = high - low
                 at = np.repeat(low - np.concatenate([[0], counts.cumsum()[:-1]]), counts) + np.arange(counts.sum())
                 common = np.bincount(owner[at], minlength=len(held))
                 alike = np.flatnonzero(100 * common >= SIMILARITY * (len(asked) + sizes - common))
-                if len(alike):
-                    found[0].append(name)
-                    found[1].append(own["set_id"][int(alike[0])].as_py())
+                others = {of[k]: names[k] for k in alike.tolist() if of[k] != component}
+                found[0] += [name] * len(others)
+                found[1] += others.values()
         return pa.table({"a": pa.array(found[0], pa.binary()), "b": pa.array(found[1], pa.binary())})
 
     visitors, owned = dealt(visits, "visiting", "own"), dealt(members, "own", "visiting")
@@ -250,11 +254,11 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         "shingle-sets",
     )
     lists = saved(posting_lists(sets), "posting-lists")
-    links = saved(confirmed(saved(central_pairs(lists), "pairs"), docs, sets, words), "links")
-    linked = components(links)
-    rows = saved(open_lists(lists, linked), "open-lists")
-    more = confirmed(saved(remaining_pairs(rows), "pairs"), docs, sets, words).union(links_to_large(rows, linked, docs, sets, words))
-    linked = saved(components(links.union(more)), "components")
+    pairs = saved(central_pairs(lists), "pairs")
+    links = saved(confirmed(pairs, docs, sets, words), "links")
+    apart = saved(grouped(sets, pairs, components(links)), "grouped-sets")
+    more = confirmed(saved(remaining_pairs(lists, apart), "pairs"), docs, sets, words)
+    linked = saved(components(links.union(links_in_groups(apart, docs, sets, words)).union(more)), "components")
     named = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = sets.select("set_id", F.col("doc_id").alias("first")).join(

@@ -44,6 +44,8 @@ ROUNDS = 3
 CONFIDENCE = 0.6
 #: Patterns up to this many are sent to every executor when followers are counted.
 BROADCAST_PATTERNS = 100_000
+#: One document in so many shows which patterns are too common to be confident.
+PROBE = 16
 
 _WORDS = r"[^\p{L}\p{N}:=#]+"
 
@@ -128,12 +130,20 @@ def confident_patterns(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """Patterns whose followers in the whole corpus are nearly all personal data."""
     edges = scanned.select(F.explode("identifiers").alias("i")).select("i.*").filter("pattern IS NOT NULL")
     edges = edges.groupBy("pattern", "identifier").agg(F.max("seed").alias("seed"), F.count("*").alias("times"))
-    patterns = edges.groupBy("pattern").agg(F.count("*").alias("different")).filter(F.col("different") >= SUPPORT)
-    patterns = saved(patterns.select("pattern"), "patterns")
-    small = patterns.count() <= BROADCAST_PATTERNS
+    totals = edges.groupBy("pattern").agg(F.count("*").alias("different"), F.sum("times").alias("total")).filter(F.col("different") >= SUPPORT)
+    totals = saved(totals, "patterns")
+    small = totals.count() <= BROADCAST_PATTERNS
     words = F.filter(F.split(F.regexp_replace(F.lower("text"), "[0-9]", "0"), _WORDS), lambda w: w != "")
-    pairs = docs.select(words.alias("words")).select(F.explode(F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))).alias("pattern"))
-    followers = pairs.join(F.broadcast(patterns) if small else patterns, "pattern").groupBy("pattern").agg(F.count("*").alias("followers"))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+
+    def followed(some: DataFrame, patterns: DataFrame) -> DataFrame:
+        found = some.select(words.alias("words")).select(F.explode(pairs).alias("pattern"))
+        return found.join(F.broadcast(patterns) if small else patterns, "pattern").groupBy("pattern").agg(F.count("*").alias("followers"))
+
+    # A pattern with too many followers in a part of the corpus has too many in all of it.
+    part = followed(docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PROBE)) == 0), totals.select("pattern"))
+    rare = totals.join(part, "pattern", "left").filter(F.coalesce("followers", F.lit(0)) * CONFIDENCE <= F.col("total"))
+    followers = followed(docs, saved(rare.select("pattern"), "patterns"))
     edges = saved(edges.join(followers, "pattern"), "pattern-edges")
     scores = edges.select("identifier", F.col("seed").cast("double").alias("score")).groupBy("identifier").agg(F.max("score").alias("score"))
     for _ in range(ROUNDS):
