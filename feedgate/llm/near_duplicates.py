@@ -118,22 +118,27 @@ def _collisions(left: str, right: str) -> F.Column:
 
 
 def central_pairs(lists: DataFrame) -> DataFrame:
-    """Candidate pairs of each list's most central set with its others."""
-    row = F.struct("set_id", *(f"s{k}" for k in range(COORDINATES)))
+    """Candidate pairs (set_id, centre) of each list's most central set with its others, and the centre's weight."""
+    row = F.struct("set_id", "weight", *(f"s{k}" for k in range(COORDINATES)))
     centres = lists.groupBy("at", "value").agg(F.max_by(row, F.struct("weight", "set_id")).alias("row")).select("at", "value", "row.*")
     alike = F.bit_count(_collisions("l", "c")) >= MATCHES
     met = lists.alias("l").join(
         centres.alias("c"), (F.col("l.at") == F.col("c.at")) & (F.col("l.value") == F.col("c.value")) & (F.col("l.set_id") != F.col("c.set_id")) & alike
     )
-    return met.select(F.least("l.set_id", "c.set_id").alias("a"), F.greatest("l.set_id", "c.set_id").alias("b")).distinct()
+    return met.select("l.set_id", F.col("c.set_id").alias("centre"), "c.weight").distinct()
 
 
-def grouped(sets: DataFrame, pairs: DataFrame, linked: DataFrame) -> DataFrame:
-    """Each set with its ``component`` of confirmed links and, if it is large, its ``group`` of candidates."""
-    groups = components(pairs).withColumnRenamed("component", "group")
+def grouped(sets: DataFrame, met: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each set with its ``component`` of confirmed links and, if it is large, its ``group``.
+
+    A group is named by its centre: of the centres that a set is a candidate copy of, the
+    most central one.
+    """
+    centres = met.select(F.col("centre").alias("set_id"), "centre", "weight").distinct()
+    groups = met.union(centres).groupBy("set_id").agg(F.max_by("centre", F.struct("weight", "centre")).alias("group"))
     large = groups.groupBy("group").agg(F.count("*").alias("members")).filter(F.col("members") >= LARGE).select("group")
     found = sets.select("set_id").join(linked.withColumnRenamed("node", "set_id"), "set_id", "left")
-    found = found.join(groups.join(large, "group").withColumnRenamed("node", "set_id"), "set_id", "left")
+    found = found.join(groups.join(large, "group"), "set_id", "left")
     return found.withColumn("component", F.coalesce("component", "set_id"))
 
 
@@ -254,9 +259,10 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         "shingle-sets",
     )
     lists = saved(posting_lists(sets), "posting-lists")
-    pairs = saved(central_pairs(lists), "pairs")
+    met = saved(central_pairs(lists), "central-pairs")
+    pairs = met.select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
     links = saved(confirmed(pairs, docs, sets, words), "links")
-    apart = saved(grouped(sets, pairs, components(links)), "grouped-sets")
+    apart = saved(grouped(sets, met, components(links)), "grouped-sets")
     more = confirmed(saved(remaining_pairs(lists, apart), "pairs"), docs, sets, words)
     linked = saved(components(links.union(links_in_groups(apart, docs, sets, words)).union(more)), "components")
     named = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id")
