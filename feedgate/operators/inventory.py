@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate import codes
+from feedgate.session import fresh_dir
 
 
 def split_key(objects: DataFrame) -> DataFrame:
@@ -94,14 +95,21 @@ def rank_within(rows: DataFrame, group: list[str], order: str) -> DataFrame:
     group's rank is that index plus the rows of the group in earlier
     partitions -- read from one small row per (partition, group).  ``order``
     must be unique within a group.
+
+    The placed rows are written once and read back for both steps: range
+    boundaries are sampled, so partitioning twice could place rows differently.
     """
     keys = [*group, order]
-    placed = (
+    spark = rows.sparkSession
+    path = fresh_dir(spark, "ranked")
+    (
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
+        .write.parquet(path)
     )
+    placed = spark.read.parquet(path)
     pieces = placed.groupBy("_part", *group).agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_idx").alias("_first")
     )

@@ -111,8 +111,8 @@ def rule_findings(
 ) -> DataFrame:
     """Findings of every active known rule, each tagged with its rule id.
 
-    A content rule does not see data files that an earlier ``check_data_file``
-    rule of the same feed rejected by name: those files are quarantined first.
+    No rule sees data files that an earlier ``check_data_file`` rule of the same
+    feed rejected by name: those files are quarantined first.
     """
     active = active_rules(feeds, rules).where(F.col("validation_rule").isin(*codes.KNOWN_RULES))
     findings, bad_names = all_check_findings(feeds, objects, lines, as_of)
@@ -123,9 +123,9 @@ def rule_findings(
     )
     tagged = findings.join(active.select("subjob_id", "validation_rule", "rule_id"), ["subjob_id", "validation_rule"])
     quarantined = bad_names.withColumn("rejected", F.lit(True))
-    is_content = F.col("validation_rule").isin(*codes.CONTENT_RULES)
+    sees_files = F.col("validation_rule").isin(codes.RULE_DATA, *codes.CONTENT_RULES)
     hidden = (
-        is_content
+        sees_files
         & F.col("file_name").isNotNull()
         & F.coalesce(F.col("rejected"), F.lit(False))
         & F.coalesce(F.col("data_rule_id") < F.col("rule_id"), F.lit(False))

@@ -57,9 +57,9 @@ def next_run_id(feeds: DataFrame, history: DataFrame, as_of: _dt.date = codes.DE
     last = (
         history.where(F.col("subjob_id").rlike(INTEGER_TEXT) & F.col("job_runid").rlike(INTEGER_TEXT))
         .select(
-            F.trim("subjob_id").cast("bigint").alias("subjob_id"),
+            F.trim("subjob_id").try_cast("bigint").alias("subjob_id"),
             F.col("batch_rundate").alias("run_text"),
-            F.trim("job_runid").cast("bigint").alias("job_runid"),
+            F.trim("job_runid").try_cast("bigint").alias("job_runid"),
         )
         .groupBy("subjob_id", "run_text")
         .agg(F.max("job_runid").alias("last_runid"))
@@ -175,6 +175,9 @@ class AuditStore:
             .write.mode("append")
             .partitionBy("batchdate")
             .option("header", True)
+            # File names may begin or end with white space.
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(self.path)
         )
 

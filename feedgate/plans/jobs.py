@@ -31,7 +31,7 @@ from feedgate.operators import (
 from feedgate.plans import validation_run
 from feedgate.sources import catalog
 from feedgate.session import fresh_dir
-from feedgate.sources.tables import HISTORY, HISTORY_SCHEMA, LINES, OBJECTS, Landing, read_stream, register_tables
+from feedgate.sources.tables import HISTORY, HISTORY_SCHEMA, LINES, OBJECTS, Landing, read_stream, register_tables, table_path
 from feedgate.streaming import streams
 
 AS_OF = codes.DEFAULT_AS_OF
@@ -326,8 +326,11 @@ PROFILED_TABLES = ("feed_config", "landing_objects", "orders", "embeddings")
 
 def catalog_scan(spark: SparkSession, base: str, name: str = "validation_rules", optional: bool = False) -> DataFrame:
     """Table ``name`` of ``base`` loaded whole through the session catalog."""
-    register_tables(spark, base, (name,))
     schema = HISTORY_SCHEMA if name == "audit_results" else None
+    if optional and schema is not None:
+        catalog.optional_parquet(spark, table_path(base, name), schema).createOrReplaceTempView(name)
+    else:
+        register_tables(spark, base, (name,))
     return catalog.catalog_scan(spark, name, optional, schema)
 
 
