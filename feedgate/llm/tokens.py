@@ -33,7 +33,7 @@ class WordTokenizer:
     words and of their pieces are kept for their next use, up to ``most_words``.
     """
 
-    def __init__(self, path: str, most_words: int = 1_500_000):
+    def __init__(self, path: str, most_words: int = 700_000):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
@@ -47,7 +47,7 @@ class WordTokenizer:
         for text in texts:
             held.append(text or "")
             size += len(held[-1])
-            if size > 4_000_000:
+            if size > 1_000_000:
                 out += self._batch(held)
                 held, size = [], 0
         return out + self._batch(held) if held else out
