@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedgate import codes
 from feedgate.functions.dates import is_valid_date
 from feedgate.operators.inventory import classified_objects, file_inventory
+from feedgate.operators.joins import join_to_listing
 from feedgate.operators.manifest import manifest_parse
 from feedgate.operators.records import FILE_KEY, data_files, file_headers, file_lines, file_row_counts, records
 
@@ -331,8 +332,8 @@ def bind_fields(fields: Column, headers: Column) -> Column:
     return F.map_from_entries(F.transform(first, lambda e: F.struct(e["key"], e["value"])))
 
 
-def ingest_ready_records(feeds: DataFrame, recs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Records of files that passed validation, bound to their feed's column names.
+def accepted_files(feeds: DataFrame, objects: DataFrame, findings: DataFrame) -> DataFrame:
+    """The data files, as in ``data_files``, that passed validation.
 
     A file is ready when its feed has no failed rule among ``findings`` (the
     output of ``validate_feeds``) and none of its own findings failed.
@@ -341,9 +342,15 @@ def ingest_ready_records(feeds: DataFrame, recs: DataFrame, findings: DataFrame)
     verdict = findings.groupBy("subjob_id", "rule_id").agg(F.max(F.col("passed").cast("int")).alias("ok"))
     stopped = verdict.where(F.col("ok") == 0).select("subjob_id").distinct()
     bad_files = findings.where(~F.col("passed") & F.col("file_name").isNotNull()).select(*FILE_KEY).distinct()
-    return (
-        recs.join(stopped, "subjob_id", "left_anti")
-        .join(bad_files, FILE_KEY, "left_anti")
-        .join(feeds.select("subjob_id", "headers"), "subjob_id")
-        .select(*FILE_KEY, "record_no", bind_fields(F.col("fields"), F.col("headers")).alias("fields"))
+    return data_files(feeds, objects).join(stopped, "subjob_id", "left_anti").join(bad_files, FILE_KEY, "left_anti")
+
+
+def ingest_ready_records(feeds: DataFrame, accepted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Records of the ``accepted`` files, bound to their feed's column names.
+
+    Only the text of these files is parsed.
+    """
+    recs = records(file_lines(accepted, lines))
+    return join_to_listing(recs, feeds.select("subjob_id", "headers"), "subjob_id").select(
+        *FILE_KEY, "record_no", bind_fields(F.col("fields"), F.col("headers")).alias("fields")
     )

@@ -268,6 +268,10 @@ class RunPlan:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[-1]
+
     @classmethod
     def write(
         cls, spark: SparkSession, folder: str, rows: DataFrame, moves: DataFrame, alerts: DataFrame
@@ -322,21 +326,26 @@ def execute_plan(
         store.append(_missing(planned, written, list(AUDIT_COLUMNS)))
         plan.mark(RunPlan.AUDIT)
     if not plan.done(RunPlan.MOVES):
-        planned = plan.moves()
+        planned = plan.moves().withColumn("run", F.lit(plan.name))
         done = _read_or_empty(spark, moves_log, planned.schema)
+        if landing_root is not None:
+            # A file delivered again under its old name is moved again: only this run's moves are done.
+            done = done.where(F.col("run") == plan.name)
         todo = _missing(planned, done, ["source_key"])
         if landing_root is not None:
             move_objects(todo, landing_root)
         todo.write.mode("append").parquet(moves_log)
         plan.mark(RunPlan.MOVES)
     if not plan.done(RunPlan.ALERTS):
-        planned = plan.alerts()
-        sent = _read_or_empty(spark, alerts_log, planned.schema)
-        key = ["subjob_id", "batch_rundate", "job_runid"]
-        planned.join(sent.select(*key).distinct(), key, "left_anti").write.mode("append").parquet(alerts_log)
+        append_new(plan.alerts(), alerts_log)
         plan.mark(RunPlan.ALERTS)
 
 
+def append_new(rows: DataFrame, path: str) -> None:
+    """Append the distinct ``rows`` that the Parquet table at ``path`` does not hold yet."""
+    rows.subtract(_read_or_empty(rows.sparkSession, path, rows.schema)).write.mode("append").parquet(path)
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if _path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)

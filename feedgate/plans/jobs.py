@@ -28,9 +28,10 @@ from feedgate.operators import (
     rules,
     runs,
 )
+from feedgate.operators.records import FILE_KEY
 from feedgate.plans import validation_run
 from feedgate.sources import catalog
-from feedgate.session import fresh_dir
+from feedgate.session import fresh_dir, lasting_dir, written
 from feedgate.sources.tables import HISTORY, HISTORY_SCHEMA, LINES, OBJECTS, Landing, read_stream, register_tables, table_path
 from feedgate.streaming import streams
 
@@ -183,15 +184,31 @@ def surviving_files(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) ->
 
 
 def failure_alerts(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """The alerts of the next run, added to the lasting alerts table of ``base``."""
     t = _landing(spark, base)
     findings = validate_feeds(spark, base, as_of)
-    return runs.failure_alerts(t.feeds, findings, runs.next_run_id(t.feeds, t.history, as_of))
+    alerts = written(runs.failure_alerts(t.feeds, findings, runs.next_run_id(t.feeds, t.history, as_of)), "alerts")
+    runs.append_new(alerts, lasting_dir(spark, "alerts-table", base))
+    return alerts
 
 
 def ingest_ready_records(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Accepted records, written per feed to a new raw ingestion area and read back from it."""
     t = _landing(spark, base)
-    recs = analysis.feed_records(t.feeds, t.objects, t.lines)
-    return analysis.ingest_ready_records(t.feeds, recs, validate_feeds(spark, base, as_of))
+    return _ingest(t, _accepted_files(t, as_of))
+
+
+def _accepted_files(t: Landing, as_of: _dt.date) -> DataFrame:
+    findings = written(rules.validate_feeds(t.feeds, t.rules, t.objects, t.lines, as_of), "findings")
+    return written(analysis.accepted_files(t.feeds, t.objects, findings), "accepted-files")
+
+
+def _ingest(t: Landing, accepted: DataFrame) -> DataFrame:
+    ready = analysis.ingest_ready_records(t.feeds, accepted, t.lines)
+    area = fresh_dir(ready.sparkSession, "raw-records")
+    # Dealt by file, so that a feed gets few output files and a hot feed many tasks.
+    ready.hint("rebalance", *FILE_KEY).write.partitionBy("subjob_id").parquet(area)
+    return ready.sparkSession.read.schema(ready.schema).parquet(area).select(*ready.columns)
 
 
 # Landing zone and configuration reports
@@ -223,7 +240,12 @@ def rule_config_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_config_validation(spark: SparkSession, base: str) -> DataFrame:
-    return analysis.feed_config_validation(_landing(spark, base).feeds)
+    """Issues per feed; the flagged feed rows are added to the lasting config quarantine of ``base``."""
+    feeds = _landing(spark, base).feeds
+    issues = analysis.feed_config_validation(feeds)
+    flagged = feeds.join(issues, "subjob_id")
+    runs.append_new(flagged, lasting_dir(spark, "config-quarantine", base))
+    return issues
 
 
 def record_volume_by_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -360,25 +382,25 @@ def _heaviest_feed(t: Landing) -> int:
 def validate_feed_run(
     spark: SparkSession, base: str, subjob_id: int | None = None, as_of: _dt.date = AS_OF
 ) -> DataFrame:
-    """One feed's validation run into a fresh target folder; returns its audit rows.
+    """One feed's validation run, continuing this job's earlier runs over ``base``; returns its audit rows.
 
     Without ``subjob_id`` the feed with the most delivered objects is run.
     """
     t = _landing(spark, base)
     feed = _heaviest_feed(t) if subjob_id is None else subjob_id
-    return validation_run.validate_feed_run(t, validation_run.RunTargets.fresh(spark), feed, as_of)
+    return validation_run.validate_feed_run(t, validation_run.RunTargets.lasting(spark, "feed-run", base), feed, as_of)
 
 
 def run_validation_batch(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """All feeds' validation run into a fresh target folder; returns its audit rows."""
+    """All feeds' validation run, continuing this job's earlier runs over ``base``; returns its audit rows."""
     t = _landing(spark, base)
-    return validation_run.run_validation_batch(t, validation_run.RunTargets.fresh(spark), as_of)
+    return validation_run.run_validation_batch(t, validation_run.RunTargets.lasting(spark, "batch-run", base), as_of)
 
 
 def audit_log(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Audit rows of a run, appended to a fresh audit table and read back from it."""
+    """Audit rows of a run, appended to this job's lasting audit table and read back from it."""
     t = _landing(spark, base)
-    targets = validation_run.RunTargets.fresh(spark)
+    targets = validation_run.RunTargets.lasting(spark, "audit-log", base)
     rows = validation_run.run_validation_batch(t, targets, as_of)
     return targets.audit.rows().join(
         rows.select("subjob_id", "batch_rundate", "job_runid").distinct(),
@@ -424,11 +446,10 @@ def stream_audit_status(spark: SparkSession, base: str) -> DataFrame:
 def curated_validation(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Checks on the records a run hands over for ingestion, per feed and column."""
     t = _landing(spark, base)
-    ready = ingest_ready_records(spark, base, as_of)
-    counts = records.file_row_counts(t.feeds, t.objects, t.lines).join(
-        ready.select("subjob_id", "file_name").distinct(), ["subjob_id", "file_name"], "left_semi"
-    )
-    return curated.curated_validation(ready, counts)
+    accepted = _accepted_files(t, as_of)
+    # Files are taken from the listing, so that one whose records were all lost still counts.
+    counts = records.file_row_counts(t.feeds, t.objects, t.lines).join(accepted, FILE_KEY, "left_semi")
+    return curated.curated_validation(_ingest(t, accepted), counts)
 
 
 def failure_risk_model(spark: SparkSession, base: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feedgate import codes
 from feedgate.operators import rules, runs
-from feedgate.session import fresh_dir
+from feedgate.session import fresh_dir, lasting_dir, written
 from feedgate.sources.tables import Landing
 
 
@@ -42,6 +42,11 @@ class RunTargets:
         """A new, empty target folder under the shared work folder."""
         return cls(spark, fresh_dir(spark, "validation"), landing_root)
 
+    @classmethod
+    def lasting(cls, spark: SparkSession, job: str, base: str) -> "RunTargets":
+        """The target folder that all runs of ``job`` over the tables of ``base`` share."""
+        return cls(spark, lasting_dir(spark, job, base))
+
     @property
     def audit(self) -> runs.AuditStore:
         return runs.AuditStore(self.spark, f"{self.root}/audit")
@@ -84,9 +89,7 @@ def plan_run(
     run_ids = runs.next_run_id(feeds, _history(landing, targets), as_of)
     findings = rules.validate_feeds(feeds, landing.rules, landing.objects, landing.lines, as_of, policy)
     # Findings are written once; rows, moves and alerts are derived from the copy.
-    staged = fresh_dir(spark, "findings")
-    findings.write.parquet(staged)
-    kept = spark.read.parquet(staged)
+    kept = written(findings, "findings")
     return runs.RunPlan.write(
         spark,
         targets.plans,
@@ -129,8 +132,6 @@ def resume_validation_run(plan: runs.RunPlan, targets: RunTargets) -> DataFrame:
     already raised are skipped.  Returns one row per feed: run date, run id,
     audit rows and moves of the completed run, and whether it was resumed.
     """
-    resumed = runs.incomplete_feeds(plan, targets.audit)
-    staged = fresh_dir(targets.spark, "resumed")
-    resumed.write.parquet(staged)
+    resumed = written(runs.incomplete_feeds(plan, targets.audit), "resumed")
     runs.execute_plan(plan, targets.audit, targets.moves_log, targets.alerts_log, targets.landing_root)
-    return runs.run_summary(plan, targets.spark.read.parquet(staged))
+    return runs.run_summary(plan, resumed)

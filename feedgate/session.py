@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
@@ -48,8 +49,13 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
     return f"{work_dir(spark)}/{kind}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df, spark: SparkSession):
-    """Cut lineage by writing ``df`` to the shared checkpoint folder."""
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(work_dir(spark))
-    return df.checkpoint(eager=True)
+def lasting_dir(spark: SparkSession, kind: str, base: str) -> str:
+    """The sub-folder of the work folder that every run of one job over the tables of ``base`` shares."""
+    return f"{work_dir(spark)}/{kind}-{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def written(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` computed once, kept in a new sub-folder of the work folder and read back."""
+    path = fresh_dir(df.sparkSession, kind)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
