@@ -7,9 +7,15 @@ lines of the corpus.  A temperature fitted on a held-out part calibrates its
 probabilities.  A prediction counts as confirmed when the paragraph and one of the
 family's notices share most of their word pairs.
 
-Scoring is DataFrame work without a shuffle.  The model says which words a paragraph
-must hold at least one of to be anything but unknown; only those paragraphs are
-scored, which leaves no prediction out.
+A notice may stand on one line or be wrapped over several, in a comment or not.  So
+each line is scored alone and joined with the lines after it, up to the next blank
+line or the length of a notice.  Where such paragraphs overlap, the one closest to a
+notice counts; a line that holds a notice of its own is not joined for that family.
+
+Scoring is DataFrame work; only what was found is shuffled, by document.  The model
+says which words a paragraph must hold at least one of to be anything but unknown, and
+the notices say the same for sharing most of their word pairs; only texts with both are
+scored, which leaves no confirmed prediction out.
 
 Defined results: a null or empty text has no paragraphs; repeated rows are reported
 once per row; an empty table gives no rows; other columns are ignored.
@@ -90,6 +96,8 @@ VARIANTS = 120
 COMMON = 0.02
 #: Least share of word pairs in common with a notice.
 COVERAGE = 0.6
+#: Words at the start of a line that mark it as a comment; other marks hold no letters.
+COMMENT_WORDS = r"(?i)^\s*(?:rem|dnl|c)\s+"
 
 
 def grams(text: str) -> set[str]:
@@ -98,6 +106,22 @@ def grams(text: str) -> set[str]:
     return {*words, *(f"{a} {b}" for a, b in zip(words, words[1:]))}
 
 
+def telling_words() -> list[str]:
+    """Words of which a text needs at least one to share most word pairs with any notice.
+
+    Short words are left out first, as they are the most common in other texts.
+    """
+    telling = set()
+    for notice in (n for ns in NOTICES.values() for n in ns):
+        pairs = [set(g.split()) for g in grams(notice) if " " in g]
+        kept = set().union(*pairs)
+        for word in sorted(kept, key=lambda w: (len(w), w)):
+            if sum(not p & (kept - {word}) for p in pairs) < COVERAGE * len(pairs):
+                kept.remove(word)
+        telling |= kept
+    return sorted(telling)
+
+
 @dataclass
 class Classifier:
     """Weights per gram and class (unknown first), and the fitted temperature."""
@@ -199,22 +223,78 @@ def _constant(value: object, kind: str) -> F.Column:
     return F.from_json(F.lit(json.dumps({"v": value})), f"v {kind}")["v"]
 
 
-def _grams(column: str) -> F.Column:
-    words = F.filter(F.split(F.lower(column), "[^a-z0-9]+"), lambda w: w != "")
+def _words(line: F.Column) -> F.Column:
+    return F.filter(F.split(F.lower(F.regexp_replace(line, COMMENT_WORDS, "")), "[^a-z0-9]+"), lambda w: w != "")
+
+
+def _grams(words: str) -> F.Column:
     pairs = F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
     return F.array_distinct(F.concat(words, pairs))
 
 
+def _holding(words: list[str]) -> str:
+    return rf"(?i)(?<![a-z0-9])(?:{'|'.join(words)})(?![a-z0-9])"
+
+
+def joined_lines(docs: DataFrame) -> DataFrame:
+    """(row, doc_id, paragraph, last, words) for every line, alone and joined with lines after it.
+
+    ``row`` tells repeated documents apart; ``paragraph`` and ``last`` number the lines from 0.
+    """
+    longest = max(len(re.findall("[a-z0-9]+", n.lower())) for ns in NOTICES.values() for n in ns)
+    lines = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.transform(F.split("text", "\n"), _words).alias("lines"))
+    # A line that is not blank holds a word at least, so a notice ends within that many lines.
+    ahead = lines.select("row", "doc_id", F.posexplode(F.transform("lines", lambda _, k: F.slice("lines", k + 1, longest))).alias("paragraph", "ahead"))
+    telling = F.array(*map(F.lit, telling_words()))
+    ahead = ahead.filter((F.size(F.get("ahead", F.lit(0))) > 0) & F.arrays_overlap(F.flatten("ahead"), telling))
+    blank = F.array_position(F.transform("ahead", F.size), 0).cast("int")
+    ends = ahead.select("*", F.explode(F.sequence(F.lit(1), F.when(blank > 0, blank - 1).otherwise(F.size("ahead")))).alias("count"))
+    # Further lines add nothing once the lines between the first and the last could hold a notice.
+    between = F.size(F.flatten(F.slice("ahead", F.lit(2), F.greatest(F.col("count") - 2, F.lit(0)))))
+    return (
+        ends.filter(between < longest)
+        .select("row", "doc_id", "paragraph", (F.col("paragraph") + F.col("count") - 1).alias("last"), F.flatten(F.slice("ahead", F.lit(1), F.col("count"))).alias("words"))
+        .filter(F.arrays_overlap("words", telling))
+    )
+
+
+def _closest(found: F.Column) -> F.Column:
+    """Of overlapping paragraphs the one closest to a notice, from structs sorted by that.
+
+    Notices of two families may share the line on which one ends and the other begins.
+    """
+
+    def within(a: F.Column, b: F.Column) -> F.Column:
+        return (a["paragraph"] >= b["paragraph"]) & (a["last"] <= b["last"])
+
+    def clash(a: F.Column, b: F.Column) -> F.Column:
+        overlap = (a["paragraph"] <= b["last"]) & (b["paragraph"] <= a["last"])
+        more = (a["paragraph"] < b["last"]) & (b["paragraph"] < a["last"])
+        return overlap & (more | within(a, b) | within(b, a) | (a["family"] == b["family"]))
+
+    def holds_own(a: F.Column) -> F.Column:
+        alone = F.filter(found, lambda b: b["paragraph"] == b["last"])
+        return (a["paragraph"] < a["last"]) & F.exists(alone, lambda b: within(b, a) & (a["family"] == b["family"]))
+
+    return F.aggregate(
+        F.filter(found, lambda a: ~holds_own(a)),
+        F.slice(found, 1, 0),
+        lambda kept, a: F.when(F.exists(kept, lambda b: clash(a, b)), kept).otherwise(F.concat(kept, F.array(a))),
+    )
+
+
 def license_paragraphs(docs: DataFrame, model: Classifier) -> DataFrame:
-    """(doc_id, paragraph, family, probability, coverage, confirmed) for every paragraph with a licence.
+    """(doc_id, paragraph, family, probability, coverage, confirmed) for every notice that a template confirms.
 
-    ``paragraph`` is the number of the line, from 0; ``coverage`` the share of word
-    pairs in common with the family's closest notice.
+    ``paragraph`` is the number of the notice's first line, from 0; ``coverage`` the
+    share of word pairs in common with the family's closest notice.
     """
-    anchor = rf"(?i)(?<![a-z0-9])(?:{'|'.join(model.anchors())})(?![a-z0-9])"
-    lines = docs.filter(F.col("text").rlike(anchor)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    held = lines.filter(F.col("line").rlike(anchor)).withColumn("grams", _grams("line"))
+    held = docs.filter(F.col("text").rlike(_holding(telling_words()))).filter(F.col("text").rlike(_holding(model.anchors())))
+    held = joined_lines(held).withColumn("grams", _grams("words"))
     vocabulary, weights = _constant(model.vocabulary, "array<string>"), _constant(model.weights.tolist(), "array<array<double>>")
+    notices = _constant([{"f": f, "g": sorted(g for g in grams(n) if " " in g)} for f, ns in NOTICES.items() for n in ns], "array<struct<f:string,g:array<string>>>")
+    shares = F.transform(notices, lambda n: F.struct(n["f"].alias("f"), (F.size(F.array_intersect(n["g"], "grams")) / F.size(n["g"])).alias("share")))
+    held = held.withColumn("near", F.filter(shares, lambda n: n["share"] >= COVERAGE)).filter(F.size("near") > 0)
     known = F.array_intersect("grams", vocabulary)
     scores = F.aggregate(
         known,
@@ -224,16 +304,21 @@ def license_paragraphs(docs: DataFrame, model: Classifier) -> DataFrame:
     scored = held.withColumn("odds", F.transform(scores, lambda s: F.exp(s / model.temperature)))
     best = F.array_max("odds")
     families = _constant(model.classes, "array<string>")
-    found = scored.select(
+    predicted = scored.select(
+        "row",
         "doc_id",
         "paragraph",
-        "grams",
+        "last",
+        "near",
         F.get(families, (F.array_position("odds", best) - 1).cast("int")).alias("family"),
         (best / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)).alias("probability"),
-    ).filter(F.col("family") != UNKNOWN)
-    notices = _constant([{"f": f, "g": sorted(g for g in grams(n) if " " in g)} for f, ns in NOTICES.items() for n in ns], "array<struct<f:string,g:array<string>>>")
-    shared = F.transform(F.filter(notices, lambda n: n["f"] == F.col("family")), lambda n: F.size(F.array_intersect(n["g"], "grams")) / F.size(n["g"]))
-    return found.withColumn("coverage", F.array_max(shared)).withColumn("confirmed", F.col("coverage") >= COVERAGE).drop("grams")
+    )
+    coverage = F.array_max(F.transform(F.filter("near", lambda n: n["f"] == F.col("family")), lambda n: n["share"]))
+    found = predicted.withColumn("coverage", coverage).filter("coverage IS NOT NULL")
+    order = F.struct((-F.col("coverage")).alias("far"), (F.col("last") - F.col("paragraph")).alias("more"), "paragraph", "last", "family", "probability", "coverage")
+    grouped = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(order)).alias("found"))
+    kept = grouped.select("doc_id", F.explode(_closest(F.col("found"))).alias("n"))
+    return kept.select("doc_id", "n.paragraph", "n.family", "n.probability", "n.coverage", F.lit(True).alias("confirmed"))
 
 
 def licensed_paragraphs(spark: SparkSession, base: str) -> DataFrame:

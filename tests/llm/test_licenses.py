@@ -21,6 +21,38 @@ def test_notices_are_found_and_other_text_is_not(spark):
     assert all(0.5 < r["probability"] <= 1 for r in got)
 
 
+def test_wrapped_notices_are_found_once(spark):
+    docs, _ = made_up_documents(spark)
+    gpl = """/*
+ * Copyright the authors of the map
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    share_alike = "This work is licensed under a Creative Commons Attribution-\nShareAlike 4.0 International License."
+    two = "dnl Licensed under CC BY 4.0.\r\ndnl Released under the MIT License.\r\nint main"
+    texts = [gpl, bsd, f"{gpl}\n{bsd}", share_alike, two, f"A map\n{bsd}\nA river\n{gpl}"]
+    made_up = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = license_paragraphs(made_up.union(made_up.filter("doc_id = 0")), train(docs)).filter("confirmed").collect()
+    assert sorted((r["doc_id"], r["paragraph"], r["family"]) for r in got) == [
+        (0, 3, "GPL"),
+        (0, 3, "GPL"),
+        (1, 0, "BSD"),
+        (2, 3, "GPL"),
+        (2, 8, "BSD"),
+        (3, 0, "CC-BY-SA"),
+        (4, 0, "CC-BY"),
+        (4, 1, "MIT"),
+        (5, 1, "BSD"),
+        (5, 8, "GPL"),
+    ]
+
+
 def test_screening_leaves_no_prediction_out(spark):
     docs, _ = made_up_documents(spark)
     model = train(docs)
