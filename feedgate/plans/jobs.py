@@ -28,11 +28,12 @@ from feedgate.operators import (
     rules,
     runs,
 )
+from feedgate.operators.joins import join_to_listing
 from feedgate.operators.records import FILE_KEY
 from feedgate.plans import validation_run
 from feedgate.sources import catalog
 from feedgate.session import fresh_dir, lasting_dir, written
-from feedgate.sources.tables import HISTORY, HISTORY_SCHEMA, LINES, OBJECTS, Landing, read_stream, register_tables, table_path
+from feedgate.sources.tables import CURATED, CURATED_SCHEMA, HISTORY, HISTORY_SCHEMA, LINES, OBJECTS, Landing, read_stream, register_tables, table_path
 from feedgate.streaming import streams
 
 AS_OF = codes.DEFAULT_AS_OF
@@ -444,12 +445,21 @@ def stream_audit_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def curated_validation(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
-    """Checks on the records a run hands over for ingestion, per feed and column."""
+    """Checks on the stored curated records: a row per feed and column, and a row per file.
+
+    Rows of files have no ``column_name``.  Without a table of curated records,
+    every record of the accepted files is missing.
+    """
     t = _landing(spark, base)
-    accepted = _accepted_files(t, as_of)
     # Files are taken from the listing, so that one whose records were all lost still counts.
-    counts = records.file_row_counts(t.feeds, t.objects, t.lines).join(accepted, FILE_KEY, "left_semi")
-    return curated.curated_validation(_ingest(t, accepted), counts)
+    counts = records.file_row_counts(t.feeds, t.objects, t.lines).join(_accepted_files(t, as_of), FILE_KEY, "left_semi")
+    counts = written(counts, "accepted-counts")
+    stored = catalog.optional_parquet(spark, table_path(base, CURATED), CURATED_SCHEMA)
+    bound = join_to_listing(stored, t.feeds.select("subjob_id", "headers"), "subjob_id").withColumn(
+        "fields", analysis.bind_fields(F.col("fields"), F.col("headers"))
+    )
+    columns = curated.curated_validation(bound, counts)
+    return columns.unionByName(curated.curated_files(stored, counts), allowMissingColumns=True)
 
 
 def failure_risk_model(spark: SparkSession, base: str) -> DataFrame:

@@ -26,6 +26,7 @@ RULES = "validation_rules"
 OBJECTS = "landing_objects"
 LINES = "object_lines"
 HISTORY = "audit_results"
+CURATED = "curated_records"
 
 # The audit history as written: ten text columns.
 HISTORY_SCHEMA = T.StructType(
@@ -46,6 +47,9 @@ HISTORY_SCHEMA = T.StructType(
     ]
 )
 
+# Records stored by ingestion; ``fields`` in the order of the feed's headers.
+CURATED_SCHEMA = "subjob_id bigint, file_name string, record_no bigint, fields array<string>"
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under folder ``base``."""
