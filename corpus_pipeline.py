@@ -14,8 +14,13 @@ from feedgate.sources.tables import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents that are in a language, and labels them with the one predicted."""
+    """Keeps documents that are in a language, and labels them with the one predicted.
+
+    Where no label tells a language, documents with a letter are kept as they are.
+    """
     network, languages = language.train(docs)
+    if not languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.with_language(docs, network, languages).filter(F.col("lang_pred") != language.UNDETERMINED)
     return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 

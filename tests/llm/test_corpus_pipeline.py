@@ -29,3 +29,10 @@ def test_empty_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "a river", None), (2, "12 34", None), (3, None, None), (4, "река", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted(tuple(r) for r in kept) == [rows[0], rows[3]]
