@@ -227,7 +227,7 @@ class BytePairs:
         for text in texts:
             held.append(text or "")
             size += len(held[-1])
-            if size > 12_000_000:
+            if size > 5_000_000:
                 yield from self._encode(held)
                 held, size = [], 0
         yield from self._encode(held)
