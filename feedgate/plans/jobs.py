@@ -27,6 +27,7 @@ from feedgate.operators import (
     risk,
     rules,
     runs,
+    schemas,
 )
 from feedgate.operators.joins import join_to_listing
 from feedgate.operators.records import FILE_KEY
@@ -134,6 +135,14 @@ def file_row_counts(spark: SparkSession, base: str) -> DataFrame:
     return records.file_row_counts(t.feeds, t.objects, t.lines)
 
 
+def crawl_feed_schemas(spark: SparkSession, base: str, database: str = "default") -> DataFrame:
+    """Each feed's columns and types from all its records, registered as catalog tables of ``database``."""
+    t = _landing(spark, base)
+    found = written(schemas.crawl_feed_schemas(t.feeds, t.objects, t.lines), "schemas")
+    schemas.register_schemas(spark, found, fresh_dir(spark, "feed-tables"), database)
+    return found
+
+
 # Rule suite
 
 
