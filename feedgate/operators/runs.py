@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 from feedgate import codes
 from feedgate.operators.inventory import file_inventory
+from feedgate.session import fresh_dir
+from feedgate.sources.commits import CommitLog
 from feedgate.sources.tables import HISTORY_SCHEMA
 
 AUDIT_COLUMNS = (
@@ -75,6 +77,33 @@ def next_run_id(feeds: DataFrame, history: DataFrame, as_of: _dt.date = codes.DE
     )
 
 
+def claim_run_ids(
+    feeds: DataFrame, history: DataFrame, claims: CommitLog, as_of: _dt.date = codes.DEFAULT_AS_OF
+) -> DataFrame:
+    """:func:`next_run_id` for a run that may start together with others: no two ever get the same id.
+
+    Each commit of ``claims`` holds the highest id claimed so far per feed and run date.  A
+    caller adds its own ids to the last one and commits; if another was faster, it starts
+    again from that one's.  A claim stays taken if its run stops.
+    """
+    spark, layout = feeds.sparkSession, "subjob_id long, run_date date, job_runid long, new boolean"
+    while True:
+        number, folder = claims.latest()
+        taken = spark.read.schema(layout).parquet(folder) if folder else spark.createDataFrame([], layout)
+        as_history = taken.select(
+            *(F.col(c).cast("string").alias(n) for c, n in (("subjob_id", "subjob_id"), ("run_date", "batch_rundate"), ("job_runid", "job_runid")))
+        )
+        known = history.select("subjob_id", "batch_rundate", "job_runid").unionByName(as_history)
+        claimed = next_run_id(feeds, known, as_of).withColumnRenamed("next_runid", "job_runid").withColumn("new", F.lit(True))
+        others = taken.join(claimed, ["subjob_id", "run_date"], "left_anti").withColumn("new", F.lit(False))
+        mine = fresh_dir(spark, "claimed-run-ids")
+        claimed.unionByName(others).write.parquet(mine)
+        if claims.commit(number + 1, mine):
+            return spark.read.schema(layout).parquet(mine).where("new").select(
+                "subjob_id", "run_date", F.col("job_runid").alias("next_runid")
+            )
+
+
 def audit_rows(findings: DataFrame, run_ids: DataFrame) -> DataFrame:
     """Findings stamped with run date and run id, in the audit layout."""
     return findings.join(run_ids, "subjob_id").select(

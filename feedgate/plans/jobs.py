@@ -10,6 +10,8 @@ in :mod:`feedgate.operators`; these wrappers only choose inputs and defaults.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,7 @@ from feedgate.operators.joins import join_to_listing
 from feedgate.operators.records import FILE_KEY
 from feedgate.plans import validation_run
 from feedgate.sources import catalog
+from feedgate.sources.commits import CommitLog
 from feedgate.session import fresh_dir, lasting_dir, written
 from feedgate.sources.tables import CURATED, CURATED_SCHEMA, HISTORY, HISTORY_SCHEMA, LINES, OBJECTS, Landing, read_stream, register_tables, table_path
 from feedgate.streaming import streams
@@ -178,6 +181,20 @@ def next_run_id(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> Data
     return runs.next_run_id(t.feeds, t.history, as_of)
 
 
+def claim_run_ids(spark: SparkSession, base: str, callers: int = 4, as_of: _dt.date = AS_OF) -> DataFrame:
+    """Run ids for ``callers`` runs of every feed that start at the same moment, one row per claim."""
+    t = _landing(spark, base)
+    claims = fresh_dir(spark, "claims")
+
+    def claim(caller: int) -> DataFrame:
+        return runs.claim_run_ids(t.feeds, t.history, CommitLog(spark, claims), as_of).select(
+            "subjob_id", F.lit(caller).alias("caller"), "run_date", F.col("next_runid").alias("job_runid")
+        )
+
+    with ThreadPoolExecutor(callers) as pool:
+        return reduce(DataFrame.union, pool.map(claim, range(1, callers + 1)))
+
+
 def backfill_run_ids(spark: SparkSession, base: str, rounds: int = 3, as_of: _dt.date = AS_OF) -> DataFrame:
     t = _landing(spark, base)
     return runs.backfill_run_ids(t.feeds, t.history, rounds, as_of)

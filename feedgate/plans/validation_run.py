@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from feedgate import codes
 from feedgate.operators import rules, runs
 from feedgate.session import fresh_dir, lasting_dir, written
+from feedgate.sources.commits import CommitLog
 from feedgate.sources.tables import Landing
 
 
@@ -59,6 +60,10 @@ class RunTargets:
     def alerts_log(self) -> str:
         return f"{self.root}/alerts"
 
+    @property
+    def claims(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.root}/claims")
+
     @property
     def plans(self) -> str:
         return f"{self.root}/plans"
@@ -86,7 +91,7 @@ def plan_run(
     feeds = landing.feeds
     if subjob_ids is not None:
         feeds = feeds.where(F.col("subjob_id").isin(*subjob_ids))
-    run_ids = runs.next_run_id(feeds, _history(landing, targets), as_of)
+    run_ids = runs.claim_run_ids(feeds, _history(landing, targets), targets.claims, as_of)
     findings = rules.validate_feeds(feeds, landing.rules, landing.objects, landing.lines, as_of, policy)
     # Findings are written once; rows, moves and alerts are derived from the copy.
     kept = written(findings, "findings")
