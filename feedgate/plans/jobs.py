@@ -21,6 +21,7 @@ from feedgate.operators import (
     analysis,
     checks,
     curated,
+    curation,
     history,
     inventory,
     manifest,
@@ -488,6 +489,16 @@ def curated_validation(spark: SparkSession, base: str, as_of: _dt.date = AS_OF)
     return columns.unionByName(curated.curated_files(stored, counts), allowMissingColumns=True)
 
 
+def refresh_curated_records(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
+    """The curated area after the records of all accepted files were brought up to date in it."""
+    t = _landing(spark, base)
+    stored = catalog.optional_parquet(spark, table_path(base, CURATED), CURATED_SCHEMA)
+    area = curation.CuratedArea(stored, fresh_dir(spark, "curated"))
+    accepted = _accepted_files(t, as_of).join(t.objects.select("object_key", "etag"), "object_key")
+    area.refresh(t.feeds, accepted, t.lines)
+    return area.rows()
+
+
 def failure_risk_model(spark: SparkSession, base: str) -> DataFrame:
     """Per feed, the risk that its next run fails, with a held-out check on its latest date."""
     return risk.failure_risk_model(_clean_history(spark, base))
