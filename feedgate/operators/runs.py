@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from feedgate import codes
 from feedgate.operators.inventory import file_inventory
-from feedgate.session import fresh_dir
+from feedgate.session import fresh_dir, written
+from feedgate.sources.catalog import catalog_scan
 from feedgate.sources.commits import CommitLog
 from feedgate.sources.tables import HISTORY_SCHEMA
 
@@ -247,6 +248,34 @@ class AuditStore:
         )
 
 
+class CatalogHistory:
+    """The audit history as a named catalog table of text columns, which runs read and append to.
+
+    A table that does not exist reads as empty and is made by the first append.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+
+    def history(self) -> DataFrame:
+        return catalog_scan(self.spark, self.name, optional=True, schema=HISTORY_SCHEMA)
+
+    def rows(self) -> DataFrame:
+        """The recorded rows with their types restored; the table does not keep file names."""
+        kinds = {"rule_id": "bigint", "subjob_id": "bigint", "job_runid": "bigint", "source_cnt": "bigint", "target_cnt": "bigint", "batch_rundate": "date", "batchdate": "date"}
+        typed = {name: F.col(name).try_cast(kinds.get(name, "string")) for name in AUDIT_COLUMNS if name != "file_name"}
+        typed["file_name"] = F.lit(None).cast("string")
+        return self.history().select(*(typed[name].alias(name) for name in AUDIT_COLUMNS))
+
+    def append(self, rows: DataFrame) -> None:
+        """Adds the rows of runs that the table does not hold yet."""
+        new = _missing(rows, self.rows(), ["subjob_id", "batch_rundate", "job_runid"])
+        texts = new.select(*(F.col(f.name).cast("string").alias(f.name) for f in HISTORY_SCHEMA.fields))
+        # Written first: a table cannot be appended to while it is read.
+        written(texts, "audit-texts").write.mode("append").saveAsTable(self.name)
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -337,7 +366,7 @@ def _missing(planned: DataFrame, written: DataFrame, keys: list[str]) -> DataFra
 
 def execute_plan(
     plan: RunPlan,
-    store: AuditStore,
+    store: AuditStore | CatalogHistory,
     moves_log: str,
     alerts_log: str,
     landing_root: str | None = None,

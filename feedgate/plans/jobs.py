@@ -134,6 +134,11 @@ def manifest_parse(spark: SparkSession, base: str) -> DataFrame:
     return manifest.manifest_parse(t.feeds, t.objects, t.lines)
 
 
+def delivery_completeness(spark: SparkSession, base: str) -> DataFrame:
+    t = _landing(spark, base)
+    return manifest.delivery_completeness(t.feeds, t.objects, t.lines)
+
+
 def file_row_counts(spark: SparkSession, base: str) -> DataFrame:
     t = _landing(spark, base)
     return records.file_row_counts(t.feeds, t.objects, t.lines)

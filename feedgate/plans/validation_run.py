@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from feedgate import codes
 from feedgate.operators import rules, runs
 from feedgate.session import fresh_dir, lasting_dir, written
+from feedgate.sources.catalog import catalog_scan
 from feedgate.sources.commits import CommitLog
 from feedgate.sources.tables import Landing
 
@@ -129,6 +131,47 @@ def validate_feed_run(
     return run_validation_batch(landing, targets, as_of, [subjob_id])
 
 
+def catalog_validation_runs(
+    spark: SparkSession,
+    feeds: str,
+    rules: str,
+    history: str,
+    objects: DataFrame,
+    lines: DataFrame,
+    targets: RunTargets,
+    rounds: int = 2,
+    as_of: _dt.date = codes.DEFAULT_AS_OF,
+) -> DataFrame:
+    """Successive runs over feeds, rules and history that are named catalog tables (``database.table``).
+
+    Each round appends its audit rows to the history table, then moves rejected files, and
+    leaves both to the next.  Returns one row per round and feed with findings, read back
+    from the history table: run date and id, findings, fails, and the rule it stopped at.
+    """
+    store = runs.CatalogHistory(spark, history)
+    made = []
+    for number in range(1, rounds + 1):
+        landing = Landing(catalog_scan(spark, feeds), catalog_scan(spark, rules), objects, lines, store.history())
+        plan = plan_run(landing, targets, as_of)
+        runs.execute_plan(plan, store, targets.moves_log, targets.alerts_log, targets.landing_root)
+        keys = plan.audit_rows().select("subjob_id", "batch_rundate", "job_runid").distinct()
+        made.append(keys.withColumn("round", F.lit(number)))
+        left = runs.surviving_files(landing.feeds, objects, plan.moves()).select("object_key")
+        objects = written(objects.join(left, "object_key", "left_semi"), "surviving-objects")
+    run = ["round", "subjob_id", "batch_rundate", "job_runid"]
+    per_rule = (
+        store.rows()
+        .join(reduce(DataFrame.unionByName, made), run[1:])
+        .groupBy(*run, "rule_id")
+        .agg(F.count(F.lit(1)).alias("findings"), F.count_if(F.col("validation_result") == codes.FAIL).alias("fails"))
+    )
+    # A rule fails when none of its findings passed; a run stops there.
+    stopped = F.when(F.col("findings") == F.col("fails"), F.col("rule_id"))
+    return per_rule.groupBy(*run).agg(
+        F.sum("findings").alias("findings"), F.sum("fails").alias("fails"), F.min(stopped).alias("stop_rule_id")
+    )
+
+
 def resume_validation_run(plan: runs.RunPlan, targets: RunTargets) -> DataFrame:
     """Finish a stopped run from its plan and report each feed of it.
 
