@@ -13,17 +13,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedgate import codes
-from feedgate.operators.checks import (
-    check_trigger_file,
-    data_file_findings,
-    header_findings,
-    invoice_month_findings,
-    reconcile_counts,
-)
+from feedgate.operators.findings import check_findings
+from feedgate.session import written
 
 FINDING_COLUMNS = (
     "subjob_id",
@@ -60,48 +55,6 @@ def active_rules(feeds: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _null(kind: str) -> Column:
-    return F.lit(None).cast(kind)
-
-
-def _tagged(findings: DataFrame, rule: str) -> DataFrame:
-    """Findings of one check in the common layout, tagged with the rule name."""
-    cols = findings.columns
-    return findings.select(
-        "subjob_id",
-        F.lit(rule).alias("validation_rule"),
-        "file_name" if "file_name" in cols else _null("string").alias("file_name"),
-        "passed",
-        "reason",
-        F.col("source_cnt").cast("bigint") if "source_cnt" in cols else _null("bigint").alias("source_cnt"),
-        F.col("target_cnt").cast("bigint") if "target_cnt" in cols else _null("bigint").alias("target_cnt"),
-    )
-
-
-def all_check_findings(
-    feeds: DataFrame, objects: DataFrame, lines: DataFrame, as_of: _dt.date
-) -> tuple[DataFrame, DataFrame]:
-    """Findings of the five checks for every feed, before rule order is applied.
-
-    Returns ``(findings, bad_names)``: findings carry ``validation_rule`` (the
-    check's rule name) but no rule id; ``bad_names`` lists (subjob_id,
-    file_name) of candidates that fail the data file name check.
-    """
-    bad, verdict = data_file_findings(feeds, objects, as_of)
-    checks = [
-        _tagged(check_trigger_file(feeds, objects, as_of), codes.RULE_TRIGGER),
-        _tagged(bad.drop("object_key"), codes.RULE_DATA),
-        _tagged(verdict, codes.RULE_DATA),
-        _tagged(header_findings(feeds, objects, lines), codes.RULE_HEADER),
-        _tagged(reconcile_counts(feeds, objects, lines), codes.RULE_COUNT),
-        _tagged(invoice_month_findings(feeds, as_of), codes.RULE_MONTH),
-    ]
-    findings = checks[0]
-    for more in checks[1:]:
-        findings = findings.unionByName(more)
-    return findings, bad.select("subjob_id", "file_name")
-
-
 def rule_findings(
     feeds: DataFrame,
     rules: DataFrame,
@@ -115,24 +68,16 @@ def rule_findings(
     feed rejected by name: those files are quarantined first.
     """
     active = active_rules(feeds, rules).where(F.col("validation_rule").isin(*codes.KNOWN_RULES))
-    findings, bad_names = all_check_findings(feeds, objects, lines, as_of)
     first_data_rule = (
         active.where(F.col("validation_rule") == codes.RULE_DATA)
         .groupBy("subjob_id")
         .agg(F.min("rule_id").alias("data_rule_id"))
     )
-    tagged = findings.join(active.select("subjob_id", "validation_rule", "rule_id"), ["subjob_id", "validation_rule"])
-    quarantined = bad_names.withColumn("rejected", F.lit(True))
-    sees_files = F.col("validation_rule").isin(codes.RULE_DATA, *codes.CONTENT_RULES)
-    hidden = (
-        sees_files
-        & F.col("file_name").isNotNull()
-        & F.coalesce(F.col("rejected"), F.lit(False))
-        & F.coalesce(F.col("data_rule_id") < F.col("rule_id"), F.lit(False))
-    )
+    asked = active.select("subjob_id", "validation_rule", "rule_id").join(first_data_rule, "subjob_id", "left")
+    hidden = F.col("rejected") & F.coalesce(F.col("data_rule_id") < F.col("rule_id"), F.lit(False))
     return (
-        tagged.join(first_data_rule, "subjob_id", "left")
-        .join(quarantined, ["subjob_id", "file_name"], "left")
+        check_findings(feeds, objects, lines, as_of)
+        .join(asked, ["subjob_id", "validation_rule"])
         .where(~hidden)
         .select(*FINDING_COLUMNS)
     )
@@ -189,7 +134,8 @@ def validate_feeds(
     policy: str = ANY,
 ) -> DataFrame:
     """Findings of each feed's active rules, up to and including its first failed rule."""
-    findings = rule_findings(feeds, rules, objects, lines, as_of)
+    # Written once: both the verdicts and the result are made of them.
+    findings = written(rule_findings(feeds, rules, objects, lines, as_of), "rule-findings")
     reached = verdicts(findings, policy).where("reached").select("subjob_id", "rule_id")
     return findings.join(reached, ["subjob_id", "rule_id"], "left_semi").select(*FINDING_COLUMNS)
 
