@@ -459,9 +459,7 @@ def stream_record_counts(spark: SparkSession, base: str) -> DataFrame:
     t = _landing(spark, base)
     root = fresh_dir(spark, "counts")
     lines = read_stream(spark, base, LINES)
-    streams.record_counts(
-        t.feeds, t.objects, lines, f"{root}/sink", f"{root}/state", f"{root}/checkpoint"
-    ).awaitTermination()
+    streams.record_counts(t.feeds, t.objects, lines, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
     return streams.counts_result(spark, f"{root}/sink")
 
 

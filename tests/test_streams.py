@@ -59,9 +59,12 @@ def test_record_counts_over_split_line_batches(spark, sf01, pieces):
         .parquet(f"{folder}/lines")
     )
     streams.record_counts(
-        t.feeds, t.objects, stream, f"{folder}/sink", f"{folder}/state", f"{folder}/checkpoint"
+        t.feeds, t.objects, stream, f"{folder}/sink", f"{folder}/checkpoint"
     ).awaitTermination()
     got = streams.counts_result(spark, f"{folder}/sink")
+    # Once all lines are there, a file is one stretch, however its lines came.
+    last = spark.read.parquet(f"{folder}/sink").groupBy(*records.FILE_KEY, "batch").count().groupBy(*records.FILE_KEY).agg(F.max_by("count", "batch").alias("n"))
+    assert last.where("n > 1").count() == 0
     with_lines = t.lines.select("object_key").distinct()
     files = records.data_files(t.feeds, t.objects).join(with_lines, "object_key", "left_semi")
     want = records.file_row_counts(t.feeds, t.objects, t.lines).join(
