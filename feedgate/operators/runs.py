@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,6 +187,21 @@ def failure_alerts(feeds: DataFrame, findings: DataFrame, run_ids: DataFrame) ->
     )
 
 
+def one_line(text: Column) -> Column:
+    """``text`` without line breaks, which would cut a row of a CSV table: they and backslashes are escaped."""
+    for plain, escaped in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    return text
+
+
+def as_written(text: Column) -> Column:
+    """Undoes :func:`one_line`."""
+    # A doubled backslash is one character, so what follows it is no escape.
+    parts = F.split(text, r"\\\\")
+    breaks = F.transform(parts, lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(breaks, "\\")
+
+
 class AuditStore:
     """The audit history written by validation runs: CSV with a header, partitioned by batchdate.
 
@@ -201,6 +216,7 @@ class AuditStore:
     def append(self, rows: DataFrame) -> None:
         (
             rows.select(*AUDIT_COLUMNS)
+            .withColumn("file_name", one_line(F.col("file_name")))
             .repartition("batchdate", "subjob_id")
             .write.mode("append")
             .partitionBy("batchdate")
@@ -208,6 +224,7 @@ class AuditStore:
             # File names may begin or end with white space.
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')
             .csv(self.path)
         )
 
@@ -233,7 +250,8 @@ class AuditStore:
         )
         if not self.exists():
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("header", True).csv(self.path)
+        stored = self.spark.read.schema(schema).option("header", True).option("escape", '"').csv(self.path)
+        return stored.withColumn("file_name", as_written(F.col("file_name")))
 
     def history(self) -> DataFrame:
         """Appended rows as audit history text (the layout of ``audit_results``)."""

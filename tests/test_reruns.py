@@ -22,10 +22,11 @@ def test_over_long_run_ids_are_ignored(spark):
     assert [r["next_runid"] for r in next_run_id(feeds, history).collect()] == [5]
 
 
-def test_audit_rows_keep_white_space_in_file_names(spark):
+@pytest.mark.parametrize("name", [" bad.csv ", "line\nbreak\r\n.csv", 'back\\slash\\\nn\\\\n "quoted\\",x', "\\"])
+def test_audit_rows_keep_white_space_in_file_names(spark, name):
     day = dt.date(2024, 3, 10)
     row = dict.fromkeys(AUDIT_COLUMNS, 1) | {
-        "file_name": " bad.csv ", "comments": " x ", "validation_rule": "check_data_file", "validation_result": "Fail",
+        "file_name": name, "comments": " x ", "validation_rule": "check_data_file", "validation_result": "Fail",
         "batch_rundate": day, "batchdate": day,
     }
     store = AuditStore(spark, fresh_dir(spark, "audit-test"))
