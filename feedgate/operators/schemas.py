@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from feedgate.functions.csvtext import clean_line, split_fields
 from feedgate.operators.joins import join_to_listing
 from feedgate.operators.records import FILE_KEY, data_files, file_lines, first_lines, records
+from feedgate.session import written
 
 #: In the order they are tried; every text is a string.
 TYPES = {
@@ -46,9 +47,11 @@ def column_counts(rows: DataFrame) -> DataFrame:
     """Per feed and position (from 1): non-empty values, and how many of them fit each type.
 
     ``rows``: subjob_id, fields.  Counts of parts of the records add up to those of all.
+    Position 0 stands for the record itself, so its ``filled`` is the number of records.
     """
-    values = rows.select("subjob_id", F.posexplode("fields").alias("at", "value")).where(F.length("value") > 0)
-    return values.groupBy("subjob_id", (F.col("at") + 1).alias("position")).agg(
+    with_record = F.concat(F.array(F.lit("-")), "fields")
+    values = rows.select("subjob_id", F.posexplode(with_record).alias("position", "value")).where(F.length("value") > 0)
+    return values.groupBy("subjob_id", "position").agg(
         F.count(F.lit(1)).alias("filled"), *(F.count_if(fits(F.col("value"), kind)).alias(kind) for kind in TYPES)
     )
 
@@ -81,17 +84,19 @@ def crawl_feed_schemas(feeds: DataFrame, objects: DataFrame, lines: DataFrame) -
         .where(F.col("header") == F.col("headers"))
         .select(*FILE_KEY, header.alias("names"))
     )
+    good = written(good, "good-files")
     text = file_lines(files.join(good.select(*FILE_KEY), FILE_KEY, "left_semi"), lines)
     rows = join_to_listing(records(text), good, FILE_KEY).where(F.col("fields") != F.col("names"))
+    counts = written(column_counts(rows), "column-counts")
     # Feeds whose good files hold no record have columns all the same.
     per_feed = good.select("subjob_id").distinct().join(
-        rows.groupBy("subjob_id").agg(F.count(F.lit(1)).alias("records")), "subjob_id", "left"
+        counts.where("position = 0").select("subjob_id", F.col("filled").alias("records")), "subjob_id", "left"
     )
     filled = F.coalesce("filled", F.lit(0)).cast("bigint")
     return (
         feed_columns(feeds)
         .join(per_feed, "subjob_id")
-        .join(column_counts(rows), ["subjob_id", "position"], "left")
+        .join(counts, ["subjob_id", "position"], "left")
         .select(
             "subjob_id",
             "position",

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedgate import codes
 from feedgate.operators import (
@@ -206,9 +207,15 @@ def backfill_run_ids(spark: SparkSession, base: str, rounds: int = 3, as_of: _dt
     return runs.backfill_run_ids(t.feeds, t.history, rounds, as_of)
 
 
-def quarantine_moves(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
+def quarantine_moves(
+    spark: SparkSession, base: str, as_of: _dt.date = AS_OF, landing_root: str | None = None
+) -> DataFrame:
+    """The moves of rejected files to quarantine, carried out below ``landing_root`` when one is given."""
     t = _landing(spark, base)
-    return runs.quarantine_moves(t.feeds, validate_feeds(spark, base, as_of))
+    moves = written(runs.quarantine_moves(t.feeds, validate_feeds(spark, base, as_of)), "moves")
+    if landing_root is not None:
+        runs.move_objects(moves, landing_root)
+    return moves
 
 
 def surviving_files(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
@@ -379,9 +386,16 @@ def audit_partition_catalog(spark: SparkSession, base: str) -> DataFrame:
 PROFILED_TABLES = ("feed_config", "landing_objects", "orders", "embeddings")
 
 
-def catalog_scan(spark: SparkSession, base: str, name: str = "validation_rules", optional: bool = False) -> DataFrame:
-    """Table ``name`` of ``base`` loaded whole through the session catalog."""
-    schema = HISTORY_SCHEMA if name == "audit_results" else None
+def catalog_scan(
+    spark: SparkSession, base: str, name: str = "validation_rules", optional: bool = False, schema: T.StructType | None = None
+) -> DataFrame:
+    """Table ``name`` of ``base`` loaded whole through the session catalog.
+
+    An ``optional`` table that does not exist is empty and has the ``schema`` that the caller
+    expects; the audit history's is known.
+    """
+    if schema is None and name == HISTORY:
+        schema = HISTORY_SCHEMA
     if optional and schema is not None:
         catalog.optional_parquet(spark, table_path(base, name), schema).createOrReplaceTempView(name)
     else:
@@ -391,8 +405,6 @@ def catalog_scan(spark: SparkSession, base: str, name: str = "validation_rules",
 
 def profile_catalog_table(spark: SparkSession, base: str, names_: tuple[str, ...] = PROFILED_TABLES) -> DataFrame:
     """Column profiles of several tables of ``base``, one row per column."""
-    from feedgate.sources.tables import table_path
-
     frames = [catalog.profile_table(spark, name, table_path(base, name)) for name in names_]
     out = frames[0]
     for more in frames[1:]:
