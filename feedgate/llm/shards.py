@@ -36,8 +36,8 @@ from feedgate.sources.tables import read_table
 
 LENGTH = 2048
 END_ID = 49407
-#: Fills the last sequence of each input split.
-PAD_ID = 49406
+#: Fills the last sequence of each input split; no token has this id.
+PAD_ID = 65535
 SHARD_ROWS = 4096
 KEY = "training-order"
 ROUNDS = 6

@@ -23,7 +23,7 @@ def test_slots_are_a_permutation(count):
 
 
 def test_records_can_be_read_by_seeking_and_hold_every_token(spark):
-    texts = [None, "", "one\ntwo", *(f"text {i} " * (i % 40) for i in range(200))]
+    texts = [None, "", "one\ntwo", "<|startoftext|> a <|startoftext|>", *(f"text {i} " * (i % 40) for i in range(200))]
     docs = spark.createDataFrame([(1, t, "x", 0) for t in texts], SCHEMA).coalesce(2)
     path = fresh_dir(spark, "shards-test")
     write_shards(token_sequences(docs, default_tokenizer(), 64), path, shard_rows=10)
@@ -37,6 +37,7 @@ def test_records_can_be_read_by_seeking_and_hold_every_token(spark):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     want = [i for t in texts for i in [*tokenizer.encode(t or "", add_special_tokens=False).ids, END_ID]]
     assert sorted(ids[ids != PAD_ID].tolist()) == sorted(want)
+    assert sum(r["tokens"] for r in read) == len(want)
 
 
 def test_empty_table(spark):
