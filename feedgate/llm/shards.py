@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from feedgate.llm.storage import saved
 from feedgate.llm.tokens import default_tokenizer, word_tokenizer
+from feedgate.operators.joins import join_to_listing
 from feedgate.session import fresh_dir
 from feedgate.sources.tables import read_table
 
@@ -101,7 +102,8 @@ def with_slots(sequences: DataFrame, key: str = KEY) -> DataFrame:
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permuted(index.to_numpy(), count, key))
 
-    return sequences.join(splits.select("split", before.alias("before")), "split").select(
+    # The small table goes to the ids, which are then shuffled only into their shards.
+    return join_to_listing(sequences, splits.select("split", before.alias("before")), "split").select(
         slot(F.col("before") + F.col("row")).alias("slot"), "ids"
     )
 
