@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from feedgate.llm.storage import saved
 
 
+def unfinished(edges: DataFrame) -> bool:
+    """Whether some node points at several others or at one that points further."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    found = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return found.filter("up > 1 OR up = 1 AND down = 1").count() > 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges ``a``, ``b``; a component is named by its least node.
 
@@ -18,17 +26,12 @@ def components(edges: DataFrame) -> DataFrame:
     loop ends when every node points at its component's least node.
     """
     edges = saved(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    state = None
-    while True:
+    while unfinished(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
         larger = both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).filter("a <> b")
         edges = saved(least.withColumnRenamed("least", "b").union(smaller).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            break
-        state = now
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)

@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -87,10 +86,10 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
 
 
 def posting_lists(sets: DataFrame) -> DataFrame:
-    """Each set under its rarest collisions, with its signature as columns ``s0``, ``s1``, ...
+    """Each set under its rarest collisions, with its signature and size.
 
-    ``posted`` has a bit for each coordinate under which the set is posted;
-    ``weight``, the frequency of its collisions, is highest amid a group of copies.
+    ``posted`` has a bit for each coordinate under which the set is posted, the first
+    one highest; ``weight``, the frequency of its collisions, is highest amid a group of copies.
     """
     posts = sets.select("set_id", F.posexplode("signature").alias("at", "value"))
     shared = posts.groupBy("at", "value").agg(F.count("*").alias("often")).filter("often > 1")
@@ -101,25 +100,22 @@ def posting_lists(sets: DataFrame) -> DataFrame:
         .groupBy("set_id")
         .agg(rarest.alias("rarest"), F.sum("often").alias("weight"))
         .withColumn("rarest", F.slice("rarest", F.lit(1), F.greatest(F.lit(0), F.size("rarest") - MATCHES + 1)))
-        .withColumn("posted", F.aggregate("rarest", F.lit(0).cast("long"), lambda bits, r: bits + F.pow(F.lit(2), r["at"]).cast("long")))
+        .withColumn("posted", F.aggregate("rarest", F.lit(0).cast("long"), lambda bits, r: bits + F.pow(F.lit(2), COORDINATES - 1 - r["at"]).cast("long")))
     )
-    columns = [F.col("signature")[k].alias(f"s{k}") for k in range(COORDINATES)]
-    return chosen.join(sets, "set_id").select("set_id", "weight", "posted", F.explode("rarest").alias("post"), *columns).select(
-        "post.at", "post.value", "set_id", "weight", "posted", *(f"s{k}" for k in range(COORDINATES))
+    return chosen.join(sets, "set_id").select("set_id", "weight", "posted", F.explode("rarest").alias("post"), "signature", "n_shingles").select(
+        "post.at", "post.value", "set_id", "weight", "posted", "signature", "n_shingles"
     )
 
 
 def _collisions(left: str, right: str) -> F.Column:
-    """A bit for each coordinate in which two sets agree."""
-    return reduce(
-        F.Column.__add__,
-        (F.when(F.col(f"{left}.s{k}") == F.col(f"{right}.s{k}"), F.lit(1 << k)).otherwise(F.lit(0)).cast("long") for k in range(COORDINATES)),
-    )
+    """A bit for each coordinate in which two sets agree, the first one highest."""
+    same = F.zip_with(f"{left}.signature", f"{right}.signature", lambda a, b: F.when(a == b, 1).otherwise(0))
+    return F.aggregate(same, F.lit(0).cast("long"), lambda bits, bit: bits * 2 + bit)
 
 
 def central_pairs(lists: DataFrame) -> DataFrame:
     """Candidate pairs (set_id, centre) of each list's most central set with its others, and the centre's weight."""
-    row = F.struct("set_id", "weight", *(f"s{k}" for k in range(COORDINATES)))
+    row = F.struct("set_id", "weight", "signature")
     centres = lists.groupBy("at", "value").agg(F.max_by(row, F.struct("weight", "set_id")).alias("row")).select("at", "value", "row.*")
     alike = F.bit_count(_collisions("l", "c")) >= MATCHES
     met = lists.alias("l").join(
@@ -145,24 +141,31 @@ def grouped(sets: DataFrame, met: DataFrame, linked: DataFrame) -> DataFrame:
 def remaining_pairs(lists: DataFrame, named: DataFrame) -> DataFrame:
     """Candidate pairs of sets that share a list but neither a component nor a large group.
 
+    The sets of a list's most frequent group or component are its hosts.  Only the
+    other sets, its visitors, look through the list, so hosts never meet each other
+    however many they are.  Sizes that rule out a link are compared before signatures.
     A pair is made in the first of its lists alone.
     """
-    rows = lists.join(named, "set_id")
-    several = rows.groupBy("at", "value").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most")
-    rows = saved(rows.join(several.select("at", "value"), ["at", "value"]), "open-lists")
+    # A group's name is doubled, so that it differs from every component's.
+    family = F.coalesce(F.concat("group", "group"), "component")
+    rows = lists.join(named, "set_id").withColumn("family", family)
+    sizes = rows.groupBy("at", "value", "family").agg(F.count("*").alias("size"))
+    hosts = sizes.groupBy("at", "value").agg(F.max_by("family", F.struct("size", "family")).alias("host"), F.count("*").alias("families"))
+    rows = saved(rows.join(hosts.filter("families > 1").drop("families"), ["at", "value"]), "open-lists")
     both = _collisions("l", "r")
-    first = both.bitwiseAND(F.col("l.posted")).bitwiseAND(F.col("r.posted")) % F.pow(F.lit(2), F.col("l.at")).cast("long") == 0
-    met = rows.alias("l").join(
+    first = both.bitwiseAND(F.col("l.posted")).bitwiseAND(F.col("r.posted")) < F.pow(F.lit(2), COORDINATES - F.col("l.at"))
+    met = rows.filter("family <> host").alias("l").join(
         rows.alias("r"),
         (F.col("l.at") == F.col("r.at"))
         & (F.col("l.value") == F.col("r.value"))
-        & (F.col("l.set_id") < F.col("r.set_id"))
+        & (F.col("l.family") != F.col("r.family"))
+        & ((F.col("r.family") == F.col("r.host")) | (F.col("l.set_id") < F.col("r.set_id")))
         & (F.col("l.component") != F.col("r.component"))
-        & ~F.coalesce(F.col("l.group") == F.col("r.group"), F.lit(False))
+        & (100 * F.least("l.n_shingles", "r.n_shingles") >= SIMILARITY * F.greatest("l.n_shingles", "r.n_shingles"))
         & (F.bit_count(both) >= MATCHES)
         & first,
     )
-    return met.select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"))
+    return met.select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b"))
 
 
 def full_sets(ids: DataFrame, docs: DataFrame, sets: DataFrame, words: int) -> DataFrame:
@@ -264,7 +267,8 @@ def near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     links = saved(confirmed(pairs, docs, sets, words), "links")
     apart = saved(grouped(sets, met, components(links)), "grouped-sets")
     more = confirmed(saved(remaining_pairs(lists, apart), "pairs"), docs, sets, words)
-    linked = saved(components(links.union(links_in_groups(apart, docs, sets, words)).union(more)), "components")
+    known = apart.select(F.col("set_id").alias("a"), F.col("component").alias("b"))
+    linked = saved(components(known.union(links_in_groups(apart, docs, sets, words)).union(more)), "components")
     named = sets.join(linked.withColumnRenamed("node", "set_id"), "set_id")
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_set = sets.select("set_id", F.col("doc_id").alias("first")).join(
