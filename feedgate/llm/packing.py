@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +47,12 @@ PACKED = (
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Each document's ids as full pieces and a rest, with checksums every ``GRAIN`` tokens.
 
-    ``deal`` numbers the pieces of a task; it spreads repeated documents over groups.
+    ``deal`` numbers the pieces over all tasks; it spreads repeated documents over groups.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, deal, end = word_tokenizer(tokenizer), 0, END_ID.to_bytes(4, "little")
+        encoder, end = word_tokenizer(tokenizer), END_ID.to_bytes(4, "little")
+        deal = TaskContext.get().partitionId() << 32
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
@@ -68,6 +70,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
                     [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.list_(pa.int64()), pa.int64()])],
                     ["doc_id", "start", "length", "doc_tokens", "crcs", "deal"],
                 )
+        encoder.release()
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 

@@ -52,6 +52,11 @@ class WordTokenizer:
                 held, size = [], 0
         return out + self._batch(held) if held else out
 
+    def release(self) -> None:
+        """Forgets all words and frees unused memory, for whatever this process runs next."""
+        self._words.clear(), self._pieces.clear()
+        pa.default_memory_pool().release_unused()
+
     def _batch(self, texts: list[str]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         coded = split.flatten().dictionary_encode()
