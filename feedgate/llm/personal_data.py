@@ -3,7 +3,9 @@
 E-mail and IP addresses, card and phone numbers are recognised by their form.  They
 are the seeds: the two words before an identifier are its lexical pattern, and a
 graph joins patterns with the identifiers that follow them.  Scores run over it in
-turns.  A pattern is as good as the share of its followers in the whole corpus that
+turns.  Long hexadecimal numbers are seeds as well, for passwords, keys and tokens, but
+only as values of a name that does not say they are public, such as a checksum; they are
+reported where their pattern proves good.  A pattern is as good as the share of its followers in the whole corpus that
 are personal data, an identifier as good as the patterns that announce it.  Patterns
 of high confidence then mark identifiers whose form alone says nothing, such as
 account or passport numbers.
@@ -36,6 +38,11 @@ FORMS = {
 #: What may be an identifier of another kind: a word with four digits or more.
 IDENTIFIER = r"(?<![A-Za-z0-9/_-])(?=[A-Za-z/_-]*+(?:[0-9][A-Za-z/_-]*+){4})[A-Za-z0-9/_-]++"
 OTHER = "id"
+#: Seeds among those: the form of generated keys, the end of a pattern that gives a value
+#: to a name, and names whose values are public.
+SECRET = r"^(?=.*[a-f])(?=.*[0-9])[0-9a-f]{32,}$"
+ASSIGNED = "[:=]$"
+PUBLIC = "sha|md0|hash|sum|digest|commit|revision|version|etag|integrity|uuid|guid"
 #: Characters before an identifier in which its pattern is looked for.
 CONTEXT = 60
 #: Different identifiers that a pattern must announce to count.
@@ -110,15 +117,15 @@ def scan(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = _located(texts, FORMS | {OTHER: IDENTIFIER})
     found = found.withColumns({k: F.filter(k, _check(k)) for k in FORMS})
-    seeds = F.transform(F.concat(*FORMS), lambda s: F.struct(s["start"], s["end"], s["match"], F.lit(True).alias("seed")))
+    seeds = F.transform(F.concat(*FORMS), lambda s: F.struct(s["start"], s["end"], s["match"], F.lit(True).alias("formal")))
     apart = lambda s: ~reduce(
         lambda a, b: a | b, (F.exists(k, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"])) for k in FORMS)
     )
-    others = F.transform(F.filter(OTHER, apart), lambda s: F.struct(s["start"], s["end"], s["match"], F.lit(False).alias("seed")))
+    others = F.transform(F.filter(OTHER, apart), lambda s: F.struct(s["start"], s["end"], s["match"], F.lit(False).alias("formal")))
     named = F.transform(
         F.concat(seeds, others),
         lambda s: F.struct(
-            s["start"].alias("start"), s["end"].alias("end"), s["seed"].alias("seed"),
+            s["start"].alias("start"), s["end"].alias("end"), s["formal"].alias("formal"), s["match"].rlike(SECRET).alias("secret"),
             F.xxhash64(s["match"]).alias("identifier"), pattern_before(F.col("text"), s["start"]).alias("pattern"),
         ),
     )
@@ -129,6 +136,8 @@ def scan(docs: DataFrame) -> DataFrame:
 def confident_patterns(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """Patterns whose followers in the whole corpus are nearly all personal data."""
     edges = scanned.select(F.explode("identifiers").alias("i")).select("i.*").filter("pattern IS NOT NULL")
+    named = F.col("pattern").rlike(ASSIGNED) & ~F.col("pattern").rlike(PUBLIC)
+    edges = edges.withColumn("seed", F.col("formal") | (F.col("secret") & named))
     edges = edges.groupBy("pattern", "identifier").agg(F.max("seed").alias("seed"), F.count("*").alias("times"))
     totals = edges.groupBy("pattern").agg(F.count("*").alias("different"), F.sum("times").alias("total")).filter(F.col("different") >= SUPPORT)
     totals = saved(totals, "patterns")
@@ -167,7 +176,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """Every document's seeds as a column per kind, and ``found``: identifiers that patterns give away."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     scanned = saved(scan(docs), "identifiers")
-    unseen = scanned.select("doc_id", "text_key", F.explode(F.filter("identifiers", lambda i: ~i["seed"])).alias("i")).select("doc_id", "text_key", "i.*")
+    unseen = scanned.select("doc_id", "text_key", F.explode(F.filter("identifiers", lambda i: ~i["formal"])).alias("i")).select("doc_id", "text_key", "i.*")
     hits = unseen.join(confident_patterns(docs, scanned).select("pattern"), "pattern").groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias(OTHER)
     )
@@ -203,4 +212,5 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
         *(F.size(k).cast("long").alias(f"n_{k}") for k in FORMS),
         F.sha2(_joined(seeds), 256).alias("base_sha256"),
         _joined(F.concat(seeds, _of_kind(OTHER))).alias("spans"),
+        F.size(F.concat(*FORMS, OTHER)).cast("long").alias("n_spans"),
     )

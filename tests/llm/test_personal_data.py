@@ -54,6 +54,15 @@ def test_patterns_of_seeds_give_away_other_identifiers(spark):
     assert found == {"XK-48213"}
 
 
+def test_long_keys_give_away_other_secrets(spark):
+    keys = [f"{k:x}c0ffee" + "4b1d" * 8 for k in range(1, 10)]  # made up for this test
+    rows = [f'Then set token = "{k}" again' for k in keys] + ['Now set token = "short-2048-key" here']
+    rows += [f'The file has sha256 = "{k[::-1]}" as always' for k in keys]
+    docs = spark.createDataFrame([(k, t, "x", 1, "x") for k, t in enumerate(rows)], SCHEMA)
+    found = {rows[r["doc_id"]][s["start"] : s["end"]] for r in personal_data(docs).collect() for s in r["id"]}
+    assert found == {*keys, "short-2048-key"}
+
+
 def test_redaction_keeps_all_other_text(spark):
     docs, rows = contextual(spark)
     texts = [None, "", "a@b.cd and 10.0.0.1, é+1 (504) 555-2652!", "+4111 1111 1111 1111 x"]
