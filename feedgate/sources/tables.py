@@ -97,14 +97,16 @@ class Landing:
         return Landing(self.feeds, self.rules, self.objects, self.lines, history)
 
 
-def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, base: str, name: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Table ``name`` of ``base`` as a stream of its Parquet files.
 
     Spark's file stream source watches a folder; a table stored as a single
     file is watched through a glob that matches exactly that file, so files
-    added to a folder table arrive as new micro-batches.
+    added to a folder table arrive as new micro-batches.  A micro-batch takes
+    files up to a size, not a number: each one has a fixed cost, which a table
+    of many small files would otherwise pay for every file.
     """
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
     watched = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(watched)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(watched)

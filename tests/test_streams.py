@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedgate.operators import history, records
 from feedgate.plans import jobs
-from feedgate.sources.tables import Landing
+from feedgate.sources.tables import Landing, read_stream
 from feedgate.streaming import streams
 
 from conftest import rows_of_spark
@@ -71,3 +71,18 @@ def test_record_counts_over_split_line_batches(spark, sf01, pieces):
         files.select(*records.FILE_KEY), records.FILE_KEY, "left_semi"
     )
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_small_files_share_a_micro_batch(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(60).repartition(12).write.parquet(f"{folder}/numbers.parquet")
+    taken: dict[int, list[int]] = {}
+    (
+        read_stream(spark, folder, "numbers")
+        .writeStream.foreachBatch(lambda batch, batch_id: taken.update({batch_id: [r["id"] for r in batch.collect()]}))
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    assert {batch_id: sorted(ids) for batch_id, ids in taken.items()} == {0: list(range(60))}
