@@ -73,6 +73,28 @@ def test_record_counts_over_split_line_batches(spark, sf01, pieces):
     assert rows_of_spark(got) == rows_of_spark(want)
 
 
+def test_audit_status_takes_many_small_files_at_once(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up audit rows: each feed has a run a day, written twice, and every third one fails.
+    days = spark.range(27).select(
+        F.lit("1").alias("rule_id"),
+        (F.col("id") % 2).cast("string").alias("subjob_id"),
+        F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).cast("string").alias("batch_rundate"),
+        F.lit("1").alias("job_runid"),
+        F.lit("check_header").alias("validation_rule"),
+        F.when(F.col("id") % 3 == 0, "Fail").otherwise("Pass").alias("validation_result"),
+        *(F.lit("").alias(name) for name in ("source_cnt", "target_cnt", "comments")),
+        F.lit("2024-02-01").alias("batchdate"),
+    )
+    days.union(days).repartition(9).write.parquet(f"{folder}/audit_results.parquet")
+    query = streams.audit_status(read_stream(spark, folder, "audit_results"), f"{folder}/sink", f"{folder}/checkpoint")
+    query.awaitTermination()
+    got = {tuple(map(str, row)) for row in streams.status_result(spark, f"{folder}/sink").collect()}
+    assert got == {("0", "9", "5", "2024-01-27"), ("1", "9", "4", "2024-01-26")}
+    # Every micro-batch reports on all state to Spark's driver, so their number must not grow with that of the files.
+    assert [p["batchId"] for p in query.recentProgress if p["numInputRows"]] == [0]
+
+
 def test_small_files_share_a_micro_batch(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     spark.range(60).repartition(12).write.parquet(f"{folder}/numbers.parquet")
