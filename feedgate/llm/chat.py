@@ -1,9 +1,9 @@
 """Chat formatting by prefix-target expansion.
 
 Every assistant turn becomes an example of its own: all turns before it are the
-context and only its own reply is trained on.  Examples of one conversation are
-prefixes of one another, so the formatted conversation is kept once, a row per
-turn, and an example is a range of it; :func:`example_texts` writes the texts out.
+context and only its own reply is trained on.  :func:`format_turns` gives a row per
+turn and writes the example of an assistant turn out there; :func:`example_texts`
+picks the examples.
 
 The template marks a turn as ``<|turn|>role<|text|>text<|end|>`` and a line break.
 Inside roles and texts a backslash is doubled and ``<|`` becomes ``<\\|``, so no
@@ -29,7 +29,11 @@ TRAINED_ROLE = "assistant"
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>\n"
 _FORMATTED = re.compile(f"{re.escape(TURN)}(.*){re.escape(TEXT)}(.*){re.escape(END)}", re.DOTALL)
 
-FORMATTED = "conv_id long, position long, start long, formatted string, example long, loss_start long, loss_end long"
+FORMATTED = (
+    "conv_id long, position long, start long, formatted string, "
+    "example long, loss_start long, loss_end long, example_text string"
+)
+TEXTS = ("formatted", "example_text")
 DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long, n_examples long, examples_chars long"
@@ -45,17 +49,21 @@ def unescaped(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
 
-def _streamed(make, schema: pa.Schema, batch_rows: int = 500):
-    """A mapInArrow function that feeds rows to ``make`` one by one and batches what it yields."""
+def _streamed(make, schema: pa.Schema, batch_rows: int = 500, batch_chars: int = 1 << 24):
+    """A mapInArrow function that feeds rows to ``make`` one by one and batches what it yields.
+
+    A batch ends at a number of rows or characters, so that long texts do not pile up.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for at in range(0, batch.num_rows, batch_rows) for row in batch.slice(at, batch_rows).to_pylist())
-        held = []
+        held, chars = [], 0
         for made in make(rows):
             held.append(made)
-            if len(held) == batch_rows:
+            chars += sum(len(made.get(name) or "") for name in TEXTS)
+            if len(held) == batch_rows or chars >= batch_chars:
                 yield pa.RecordBatch.from_pylist(held, schema)
-                held = []
+                held, chars = [], 0
         if held:
             yield pa.RecordBatch.from_pylist(held, schema)
 
@@ -63,12 +71,13 @@ def _streamed(make, schema: pa.Schema, batch_rows: int = 500):
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
-    """The formatted conversations, a row per turn.
+    """The formatted conversations, a row per turn, with an example for every assistant turn.
 
     ``start`` is the turn's place in its formatted conversation.  An assistant turn
-    carries an ``example``: its text is the conversation up to ``loss_end``, its loss
-    mask the range from ``loss_start`` to there.  Conversations are streamed in turn
-    order, so a long one needs no more memory than its longest turn.
+    carries an ``example``: its ``example_text`` is all turns before it and its own
+    reply, its loss mask the range of that text from ``loss_start`` to ``loss_end``.
+    Conversations are streamed in turn order, so a task holds one at a time; the
+    examples of a conversation grow with the square of its turns.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     marked = turns.select(
@@ -82,9 +91,10 @@ def format_turns(turns: DataFrame) -> DataFrame:
     def place(rows: Iterator[dict]) -> Iterator[dict]:
         conversation: object = object()
         position = start = example = 0
+        context: list[str] = []
         for row in rows:
             if row["conv_id"] != conversation:
-                conversation, position, start, example = row["conv_id"], 0, 0, 0
+                conversation, position, start, example, context = row["conv_id"], 0, 0, 0, []
             loss = start + len(row["head"])
             formatted = row["head"] + row["body"] + END
             yield {
@@ -92,37 +102,28 @@ def format_turns(turns: DataFrame) -> DataFrame:
                 "example": example if row["trained"] else None,
                 "loss_start": loss if row["trained"] else None,
                 "loss_end": loss + len(row["body"]) if row["trained"] else None,
+                "example_text": "".join((*context, row["head"], row["body"])) if row["trained"] else None,
             }
+            context.append(formatted)
             position, start, example = position + 1, start + len(formatted), example + row["trained"]
 
-    kinds = [("formatted", pa.string())]
-    schema = pa.schema([(n, dict(kinds).get(n, pa.int64())) for n in (c.split()[0] for c in FORMATTED.split(", "))])
+    schema = pa.schema([(n, pa.string() if n in TEXTS else pa.int64()) for n in (c.split()[0] for c in FORMATTED.split(", "))])
     ordered = marked.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "head", "body")
     return ordered.mapInArrow(_streamed(place, schema), FORMATTED)
 
 
 def example_texts(formatted: DataFrame) -> DataFrame:
-    """Every example written out: its context with the reply, and the loss mask as a range.
-
-    The texts of a conversation grow with the square of its turns; this is for
-    writing training files, where that is what the trainer reads.
-    """
-    targets = formatted.filter("example IS NOT NULL").select(
-        F.col("conv_id").alias("of"), F.col("position").alias("target"), "example", "loss_start", "loss_end"
-    )
-    turns = formatted.select("conv_id", "position", "formatted")
-    joined = targets.join(turns, F.col("of").eqNullSafe(F.col("conv_id")) & (F.col("position") <= F.col("target")))
-    parts = F.array_sort(F.collect_list(F.struct("position", "formatted")))["formatted"]
-    return joined.groupBy("conv_id", "example", "loss_start", "loss_end").agg(
-        F.substring(F.array_join(parts, ""), F.lit(1), F.col("loss_end").cast("int")).alias("text")
+    """Every example: its context with the reply, and the loss mask as a range of that text."""
+    return formatted.filter("example IS NOT NULL").select(
+        "conv_id", "example", "loss_start", "loss_end", F.col("example_text").alias("text")
     )
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Reads formatted conversations back: digests of their turns and of what is trained on.
+    """Reads formatted conversations back: digests of their turns and of what their examples train on.
 
     ``formatted_chars`` is the length of the formatted conversation,
-    ``examples_chars`` that of all its examples written out.
+    ``examples_chars`` that of all its examples.
     """
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
@@ -138,11 +139,11 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             out["n_turns"] += 1
             out["formatted_chars"] += len(row["formatted"])
             if row["example"] is not None:
-                trained = unescaped(row["formatted"][row["loss_start"] - row["start"] : row["loss_end"] - row["start"]])
+                trained = unescaped(row["example_text"][row["loss_start"] : row["loss_end"]])
                 loss.update(trained.encode())
                 out["loss_chars"] += len(trained)
                 out["n_examples"] += 1
-                out["examples_chars"] += row["loss_end"]
+                out["examples_chars"] += len(row["example_text"])
         if out:
             yield closed(out, turns, loss)
 

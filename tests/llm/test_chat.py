@@ -46,5 +46,16 @@ def test_examples_hold_all_turns_before_their_reply(spark):
     assert whole.count("<|turn|>") == 6
 
 
+def test_digests_are_read_from_examples_that_hold_their_context(spark):
+    formatted = format_turns(conversations(spark)[1].filter("conv_id = 1"))
+    turns = formatted.orderBy("position").collect()
+    before = ["".join(t["formatted"] for t in turns[:n]) for n in range(len(turns))]
+    for turn, context in zip(turns, before):
+        reply = turn["formatted"].removesuffix("<|end|>\n")
+        assert turn["example_text"] == (context + reply if turn["example"] is not None else None)
+    digest = conversation_digests(formatted).first()
+    assert digest["examples_chars"] == sum(len(t["example_text"] or "") for t in turns)
+
+
 def test_empty_table(spark):
     assert conversation_digests(format_turns(spark.createDataFrame([], SCHEMA))).count() == 0
