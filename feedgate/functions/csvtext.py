@@ -41,7 +41,7 @@ WHITESPACE_ONLY = "^\\s*\\z"
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop one trailing carriage return, and a leading byte-order mark on line 1."""
-    no_cr = F.regexp_replace(line, "\r\\z", "")
+    no_cr = F.when(F.endswith(line, F.lit("\r")), F.left(line, F.length(line) - 1)).otherwise(line)
     return F.when(line_no == 1, F.regexp_replace(no_cr, f"^{BOM}", "")).otherwise(no_cr)
 
 

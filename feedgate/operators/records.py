@@ -18,7 +18,8 @@ scan, done here without ever sending one file to one task:
 
 Per-block record counts are kept for both possible block start states, so row
 counts come from the block summaries alone and the line-level join is needed
-only to assemble record text.  All expressions are built-in (JVM-side regular
+only to assemble record text.  For that the scanned lines are stored once, since
+the block summaries and the records of one and of several lines all read them.  All expressions are built-in (JVM-side regular
 expressions), and the one aggregate that concatenates lines touches only the
 lines of multi-line records.
 """
@@ -37,6 +38,7 @@ from feedgate.functions.csvtext import (
 )
 from feedgate.operators.inventory import classified_objects
 from feedgate.operators.joins import join_to_listing
+from feedgate.session import written
 
 # Lines per scan block: bounds the rows one window partition holds.
 BLOCK = 4096
@@ -109,13 +111,14 @@ def record_lines(file_text: DataFrame) -> tuple[DataFrame, DataFrame]:
       started here continues on the next line), record_no;
     * ``blocks``: subjob_id, file_name, blk, starts -- records begun per block.
     """
-    return scan_lines(line_summaries(file_text))
+    return scan_lines(line_summaries(file_text), stored=True)
 
 
-def scan_lines(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+def scan_lines(summary: DataFrame, stored: bool = False) -> tuple[DataFrame, DataFrame]:
     """The prefix scan of :func:`record_lines` over :func:`line_summaries` rows.
 
-    Without a ``text`` column only the block counts are usable.
+    Without a ``text`` column only the block counts are usable.  ``stored`` keeps the
+    scanned lines in the work folder, for results that read them more than once.
     """
     body = (
         summary.withColumn("a", F.when(F.col("t0") == F.col("t1"), F.lit(0)).otherwise(F.lit(1)))
@@ -141,6 +144,8 @@ def scan_lines(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     start0 = ((F.col("s0") == 0) & ~F.col("blank")).cast("int")
     start1 = ((F.col("s1") == 0) & ~F.col("blank")).cast("int")
     body = body.withColumn("run0", F.sum(start0).over(upto)).withColumn("run1", F.sum(start1).over(upto))
+    if stored:
+        body = written(body.drop("t1", "last_set", "in_a", "in_b"), "scanned-lines")
 
     # Whole-block composition and record counts for both start states.
     last = F.max(F.when(F.col("a") == 0, F.struct("line_no", F.col("flips_upto").alias("flips"), "b")))
@@ -178,7 +183,7 @@ def scan_lines(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     blocks = blk.select(*FILE_KEY, "blk", "blk_state", "starts", "starts_before")
 
-    lines = body.join(blocks, [*FILE_KEY, "blk"])
+    lines = _with_block_starts(body, blocks) if stored else body.join(blocks, [*FILE_KEY, "blk"])
     state = F.when(F.col("blk_state") == 0, F.col("s0")).otherwise(F.col("s1"))
     run = F.when(F.col("blk_state") == 0, F.col("run0")).otherwise(F.col("run1"))
     text = F.col("text") if "text" in summary.columns else F.lit(None).cast("string").alias("text")
@@ -195,6 +200,18 @@ def scan_lines(summary: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, blocks.select(*FILE_KEY, "blk", "starts")
 
 
+def _with_block_starts(body: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each line with its block's start state and the records begun before the block.
+
+    Both are 0 in the first block of a file, so only later blocks are joined: one row
+    for ``BLOCK`` lines at most, however many files there are.
+    """
+    later = blocks.where((F.col("blk_state") != 0) | (F.col("starts_before") != 0))
+    later = written(later.select(*FILE_KEY, "blk", "blk_state", "starts_before"), "block-starts")
+    joined = join_to_listing(body, later, [*FILE_KEY, "blk"], "left")
+    return joined.fillna(0, ["blk_state", "starts_before"])
+
+
 def records(file_text: DataFrame) -> DataFrame:
     """One row per CSV record: subjob_id, file_name, record_no, fields (array of text)."""
     lines, _ = record_lines(file_text)

@@ -36,10 +36,10 @@ def fits(value: Column, kind: str) -> Column:
     if kind == "double":
         return value.rlike(r"^[+-]?[0-9]+(?:\.[0-9]+)?\z")
     if kind == "date":
-        return value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull()
+        return (F.length(value) == 10) & value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & value.try_cast("date").isNotNull()
     if kind == "timestamp":
         pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-        return value.rlike(pattern) & value.try_cast("timestamp_ntz").isNotNull()
+        return (F.length(value) == 19) & value.rlike(pattern) & value.try_cast("timestamp_ntz").isNotNull()
     return F.lit(True)
 
 
