@@ -326,10 +326,17 @@ def bind_fields(fields: Column, headers: Column) -> Column:
     Missing fields map to null and extra fields are dropped; a name repeated
     in the header keeps its first position.
     """
+    return _bound(fields, F.array_distinct(_header_names(headers)), _first_positions(headers))
+
+
+def _first_positions(headers: Column) -> Column:
+    """Where each distinct name of the headers stands first, from 0."""
     names = _header_names(headers)
-    entries = F.transform(names, lambda n, i: F.struct(n.alias("key"), F.get(fields, i).alias("value"), i.alias("i")))
-    first = F.filter(entries, lambda e: F.array_position(names, e["key"]) == e["i"] + 1)
-    return F.map_from_entries(F.transform(first, lambda e: F.struct(e["key"], e["value"])))
+    return F.transform(F.array_distinct(names), lambda name: (F.array_position(names, name) - 1).cast("int"))
+
+
+def _bound(fields: Column, names: Column, positions: Column) -> Column:
+    return F.map_from_arrays(names, F.transform(positions, lambda at: F.get(fields, at)))
 
 
 def accepted_files(feeds: DataFrame, objects: DataFrame, findings: DataFrame) -> DataFrame:
@@ -348,9 +355,13 @@ def accepted_files(feeds: DataFrame, objects: DataFrame, findings: DataFrame) ->
 def ingest_ready_records(feeds: DataFrame, accepted: DataFrame, lines: DataFrame) -> DataFrame:
     """Records of the ``accepted`` files, bound to their feed's column names.
 
-    Only the text of these files is parsed.
+    Only the text of these files is parsed.  Records are dealt by file, so that a feed gets
+    few output files and a hot feed many tasks; names are bound after that, as they would
+    be shuffled with every record.
     """
-    recs = records(file_lines(accepted, lines))
-    return join_to_listing(recs, feeds.select("subjob_id", "headers"), "subjob_id").select(
-        *FILE_KEY, "record_no", bind_fields(F.col("fields"), F.col("headers")).alias("fields")
+    recs = records(file_lines(accepted, lines)).hint("rebalance", *FILE_KEY)
+    names = F.array_distinct(_header_names(F.col("headers")))
+    columns = feeds.select("subjob_id", names.alias("names"), _first_positions(F.col("headers")).alias("positions"))
+    return join_to_listing(recs, columns, "subjob_id").select(
+        *FILE_KEY, "record_no", _bound(F.col("fields"), F.col("names"), F.col("positions")).alias("fields")
     )

@@ -246,8 +246,7 @@ def _accepted_files(t: Landing, as_of: _dt.date) -> DataFrame:
 def _ingest(t: Landing, accepted: DataFrame) -> DataFrame:
     ready = analysis.ingest_ready_records(t.feeds, accepted, t.lines)
     area = fresh_dir(ready.sparkSession, "raw-records")
-    # Dealt by file, so that a feed gets few output files and a hot feed many tasks.
-    ready.hint("rebalance", *FILE_KEY).write.partitionBy("subjob_id").parquet(area)
+    ready.write.partitionBy("subjob_id").parquet(area)
     return ready.sparkSession.read.schema(ready.schema).parquet(area).select(*ready.columns)
 
 

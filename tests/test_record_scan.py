@@ -1,8 +1,8 @@
-"""Records of files longer than one scan block, and what is read to get them."""
+"""Records of files longer than one scan block, and what is read and shuffled to get them."""
 
 from __future__ import annotations
 
-from feedgate.operators import records
+from feedgate.operators import analysis, records
 
 
 def _plan(df) -> str:
@@ -30,3 +30,13 @@ def test_records_across_blocks_come_from_lines_scanned_once(spark):
     assert {(r[0], r[1], r[2], tuple(r[3])) for r in found.collect()} == numbered | {(2, "short", 1, ("1", "2")), (2, "short", 2, ("",))}
     # The scan's windows run once, not again for each part of the result.
     assert "Window" not in _plan(found)
+
+
+def test_ingested_records_are_shuffled_without_their_column_names(spark):
+    feeds = spark.createDataFrame([(1, "a|b|a|c")], "subjob_id long, headers string")
+    accepted = spark.createDataFrame([("f/x", 1, "x")], "object_key string, subjob_id long, file_name string")
+    lines = spark.createDataFrame([("f/x", 1, "a,b,a,c"), ("f/x", 2, "1,2,3")], "object_key string, line_no long, line string")
+    ready = analysis.ingest_ready_records(feeds, accepted, lines)
+    assert [(r[0], r[1], r[2], r[3]) for r in ready.collect()] == [(1, "x", 1, {"a": "1", "b": "2", "c": None})]
+    plan = _plan(ready)
+    assert plan.index("map_from_arrays") < plan.index("REBALANCE")
