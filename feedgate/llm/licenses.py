@@ -14,8 +14,8 @@ notice counts; a line that holds a notice of its own is not joined for that fami
 
 Scoring is DataFrame work; only what was found is shuffled, by document.  The model
 says which words a paragraph must hold at least one of to be anything but unknown, and
-the notices say the same for sharing most of their word pairs; only texts with both are
-scored, which leaves no confirmed prediction out.
+the notices say which word pairs it must hold at least one of to share most of theirs;
+only texts with both are scored, which leaves no confirmed prediction out.
 
 Defined results: a null or empty text has no paragraphs; repeated rows are reported
 once per row; an empty table gives no rows; other columns are ignored.
@@ -26,6 +26,7 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -140,6 +141,20 @@ def telling_words() -> list[str]:
     return sorted(telling)
 
 
+def telling_pairs() -> list[tuple[str, str]]:
+    """Word pairs of which a text needs at least one to share most word pairs with any notice.
+
+    Pairs of long words are taken first, as they are the rarest in other texts.
+    """
+    telling = set()
+    for notice in (n for ns in NOTICES.values() for n in ns):
+        pairs = sorted((g for g in grams(notice) if " " in g), key=lambda g: (min(map(len, g.split())), len(g), g), reverse=True)
+        # The fewest pairs without which too small a share is left.
+        fewest = next(k for k in range(len(pairs) + 1) if len(pairs) - k < COVERAGE * len(pairs))
+        telling.update(pairs[:fewest])
+    return [tuple(g.split()) for g in sorted(telling)]
+
+
 @dataclass
 class Classifier:
     """Weights per gram and class (unknown first), and the fitted temperature."""
@@ -241,11 +256,16 @@ def _constant(value: object, kind: str) -> F.Column:
     return F.from_json(F.lit(json.dumps({"v": value})), f"v {kind}")["v"]
 
 
+def _with(value: F.Column, use: Callable[[F.Column], F.Column]) -> F.Column:
+    """``use(value)`` with the value computed once, even where Spark repeats the expression that uses it in a filter."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _words(line: F.Column) -> F.Column:
     return F.filter(F.split(F.lower(F.regexp_replace(line, COMMENT_WORDS, "")), "[^a-z0-9]+"), lambda w: w != "")
 
 
-def _grams(words: str) -> F.Column:
+def _grams(words: F.Column) -> F.Column:
     pairs = F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
     return F.array_distinct(F.concat(words, pairs))
 
@@ -254,15 +274,26 @@ def _holding(words: list[str]) -> str:
     return rf"(?i)(?<![a-z0-9])(?:{'|'.join(words)})(?![a-z0-9])"
 
 
+def texts_with_telling_pairs(docs: DataFrame) -> DataFrame:
+    """The documents that hold one of the telling word pairs, on one line or over the start of the next."""
+    after: dict[str, list[str]] = {}
+    for first, second in telling_pairs():
+        after.setdefault(first, []).append(second)
+    # The next line may begin with a comment word.
+    between = r"[^a-z0-9]+(?:(?:rem|dnl|c)\s[^a-z0-9]*)?"
+    pairs = "|".join(f"{first}{between}(?:{'|'.join(seconds)})" for first, seconds in after.items())
+    return docs.filter(F.lower("text").rlike(f"(?<![a-z0-9])(?:{pairs})(?![a-z0-9])"))
+
+
 def joined_lines(docs: DataFrame) -> DataFrame:
     """(row, doc_id, paragraph, last, words) for every line, alone and joined with lines after it.
 
     ``row`` tells repeated documents apart; ``paragraph`` and ``last`` number the lines from 0.
     """
     longest = max(len(re.findall("[a-z0-9]+", n.lower())) for ns in NOTICES.values() for n in ns)
-    lines = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.transform(F.split("text", "\n"), _words).alias("lines"))
     # A line that is not blank holds a word at least, so a notice ends within that many lines.
-    ahead = lines.select("row", "doc_id", F.posexplode(F.transform("lines", lambda _, k: F.slice("lines", k + 1, longest))).alias("paragraph", "ahead"))
+    following = _with(F.transform(F.split("text", "\n"), _words), lambda lines: F.transform(lines, lambda _, k: F.slice(lines, k + 1, longest)))
+    ahead = docs.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", F.posexplode(following).alias("paragraph", "ahead"))
     telling = F.array(*map(F.lit, telling_words()))
     ahead = ahead.filter((F.size(F.get("ahead", F.lit(0))) > 0) & F.arrays_overlap(F.flatten("ahead"), telling))
     blank = F.array_position(F.transform("ahead", F.size), 0).cast("int")
@@ -307,12 +338,15 @@ def license_paragraphs(docs: DataFrame, model: Classifier) -> DataFrame:
     ``paragraph`` is the number of the notice's first line, from 0; ``coverage`` the
     share of word pairs in common with the family's closest notice.
     """
-    held = docs.filter(F.col("text").rlike(_holding(telling_words()))).filter(F.col("text").rlike(_holding(model.anchors())))
-    held = joined_lines(held).withColumn("grams", _grams("words"))
+    held = texts_with_telling_pairs(docs).filter(F.col("text").rlike(_holding(model.anchors())))
+    held = joined_lines(held).withColumn("grams", _with(F.col("words"), _grams))
     vocabulary, weights = _constant(model.vocabulary, "array<string>"), _constant(model.weights.tolist(), "array<array<double>>")
     notices = _constant([{"f": f, "g": sorted(g for g in grams(n) if " " in g)} for f, ns in NOTICES.items() for n in ns], "array<struct<f:string,g:array<string>>>")
-    shares = F.transform(notices, lambda n: F.struct(n["f"].alias("f"), (F.size(F.array_intersect(n["g"], "grams")) / F.size(n["g"])).alias("share")))
-    held = held.withColumn("near", F.filter(shares, lambda n: n["share"] >= COVERAGE)).filter(F.size("near") > 0)
+
+    def shares(found: F.Column) -> F.Column:
+        return F.transform(notices, lambda n: F.struct(n["f"].alias("f"), (F.size(F.array_intersect(n["g"], found)) / F.size(n["g"])).alias("share")))
+
+    held = held.withColumn("near", F.filter(_with(F.col("grams"), shares), lambda n: n["share"] >= COVERAGE)).filter(F.size("near") > 0)
     known = F.array_intersect("grams", vocabulary)
     scores = F.aggregate(
         known,
@@ -331,7 +365,7 @@ def license_paragraphs(docs: DataFrame, model: Classifier) -> DataFrame:
         F.get(families, (F.array_position("odds", best) - 1).cast("int")).alias("family"),
         (best / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)).alias("probability"),
     )
-    coverage = F.array_max(F.transform(F.filter("near", lambda n: n["f"] == F.col("family")), lambda n: n["share"]))
+    coverage = _with(F.col("family"), lambda family: F.array_max(F.transform(F.filter("near", lambda n: n["f"] == family), lambda n: n["share"])))
     found = predicted.withColumn("coverage", coverage).filter("coverage IS NOT NULL")
     order = F.struct((-F.col("coverage")).alias("far"), (F.col("last") - F.col("paragraph")).alias("more"), "paragraph", "last", "family", "probability", "coverage")
     grouped = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(order)).alias("found"))

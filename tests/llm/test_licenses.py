@@ -1,6 +1,6 @@
 """Licence notices are found in damaged and surrounded form, and nothing else is."""
 
-from feedgate.llm.licenses import NOTICES, grams, license_paragraphs, train
+from feedgate.llm.licenses import COVERAGE, NOTICES, grams, license_paragraphs, telling_pairs, texts_with_telling_pairs, train
 
 SCHEMA = "doc_id long, text string, paragraph int, grams string"
 
@@ -63,6 +63,20 @@ def test_screening_leaves_no_prediction_out(spark):
     assert grams("CC BY-NC 4.0") == {"cc", "by", "nc", "4", "0", "cc by", "by nc", "nc 4", "4 0"}
 
 
+def test_only_texts_with_a_telling_word_pair_are_looked_through(spark):
+    apart = "The general version of this 2-nd software project,\nreleased or licensed, needs a source and a license of the library"
+    holding = ["Sold under CC-BY", "dnl Spread under the Mozilla\ndnl * Public notice", "# GNU\r\n#   General"]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate([apart, None, "", *holding])], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in texts_with_telling_pairs(docs).collect()) == [3, 4, 5]
+
+
+def test_no_notice_shares_most_pairs_without_a_telling_one():
+    telling = {" ".join(pair) for pair in telling_pairs()}
+    for notice in (n for ns in NOTICES.values() for n in ns):
+        pairs = {g for g in grams(notice) if " " in g}
+        assert len(pairs - telling) < COVERAGE * len(pairs)
+
+
 def test_empty_table(spark):
     docs, _ = made_up_documents(spark)
     assert license_paragraphs(docs.limit(0), train(docs.limit(0))).count() == 0
