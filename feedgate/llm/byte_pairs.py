@@ -21,7 +21,7 @@ import functools
 import json
 import os
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +113,7 @@ class BytePairs:
     Ids of words and compatible pairs are kept for their next use, up to ``most_words`` each.
     """
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 150_000):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -125,6 +125,7 @@ class BytePairs:
         raw = {text: text.translate(signs).encode("latin-1") for text in read["model"]["vocab"] if text not in added}
         vocabulary = {raw[text]: number for text, number in read["model"]["vocab"].items() if text in raw}
         self._texts = {number: token for token, number in vocabulary.items()} | {n: t.encode() for t, n in added.items()}
+        self._lengths = {number: len(token) for number, token in self._texts.items()}
         merges = [(vocabulary[raw[a]], vocabulary[raw[b]]) for a, b in read["model"]["merges"]]
         self._rank = {pair: rank for rank, pair in enumerate(merges)}
         #: How a token was merged: (rank, left part, right part).
@@ -199,12 +200,14 @@ class BytePairs:
         return last
 
     def _ids(self, piece: bytes) -> bytes:
-        last, ids = self.last_tokens(piece), []
+        last, lengths, ids = self.last_tokens(piece), self._lengths, []
         end = len(piece)
         while end:
-            ids.append(last[end])
-            end -= len(self._texts[last[end]])
-        return struct.pack(f"<{len(ids)}I", *reversed(ids))
+            number = last[end]
+            ids.append(number)
+            end -= lengths[number]
+        ids.reverse()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _split(self, text: str) -> list[str]:
         """The pieces that are encoded each for itself."""
@@ -233,28 +236,38 @@ class BytePairs:
         yield from self._encode(held)
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        known = self._known
-        if max(len(known), len(self._fits)) > self._most:
-            known.clear(), self._fits.clear()
         found: set[str] = set()
         for text in texts:
             found.update(self._words(text))
-        new = {}
+        if len(self._fits) > self._most:
+            self._fits.clear()
+        if len(self._known) > self._most:
+            # Words that come again are mostly common ones.
+            self._known = {word: self._known[word] for word in found.intersection(self._known)}
+        known = self._known
+        pieces: set[str] = set()
+        split: dict[str, list[str]] = {}
         for word in found.difference(known):
             if word in self._added:
                 known[word] = self._added[word].to_bytes(4, "little")
+            elif word[1:].isalpha() and word[0] in _FIRST:
+                pieces.add(word)
             else:
-                new[word] = [word] if word[1:].isalpha() and word[0] in _FIRST else self._split(word)
+                split[word] = self._split(word)
+                pieces.update(split[word])
+        del found
         # In order, so that neighbours share long prefixes.
-        for piece in sorted({p.encode() for pieces in new.values() for p in pieces if p not in known}):
-            known[piece.decode()] = self._ids(piece)
+        for piece in sorted(pieces.difference(known)):
+            known[piece] = self._ids(piece.encode())
         self._latest = b"", [-1], [(0, 0)]
-        for word, pieces in new.items():
-            if len(pieces) != 1:
-                known[word] = b"".join([known[p] for p in pieces])
+        for word, parts in split.items():
+            if len(parts) != 1:
+                known[word] = b"".join([known[p] for p in parts])
+        long = [word for words in (pieces, split) for word in words if len(word) > 64]
+        del pieces, split
         for text in texts:
             yield b"".join(map(known.__getitem__, self._words(text)))
-        for word in [w for pieces in new.values() for w in pieces if len(w) > 64] + [w for w in new if len(w) > 64]:
+        for word in long:
             known.pop(word, None)
 
     def decode(self, ids: bytes) -> str:
@@ -268,13 +281,22 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+def _by_slices(column: pa.Array, convert: Callable[[list], Iterable], kind: pa.DataType, rows: int = 1000) -> pa.Array:
+    """``convert`` over a column, some rows at a time, so that few of its values are Python objects at once."""
+    parts = [pa.array(convert(column.slice(at, rows).to_pylist()), kind) for at in range(0, len(column), rows)]
+    whole = pa.concat_arrays(parts) if parts else pa.array([], kind)
+    del parts
+    pa.default_memory_pool().release_unused()
+    return whole
+
+
 def encoded(text: Column | str, path: str | None = None) -> Column:
     """The ids of a text column as little-endian unsigned 32-bit integers."""
     path = path or default_tokenizer()
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
-        return pa.array(byte_pairs(path).encode(t.as_py() for t in texts), pa.binary())
+        return _by_slices(texts, byte_pairs(path).encode, pa.binary())
 
     # Computed once, however often the ids are used.
     return ids.asNondeterministic()(text)
@@ -287,7 +309,7 @@ def decoded(ids: Column | str, path: str | None = None) -> Column:
     @F.arrow_udf("string")
     def texts(column: pa.Array) -> pa.Array:
         decode = byte_pairs(path).decode
-        return pa.array([None if i.as_py() is None else decode(i.as_py()) for i in column], pa.string())
+        return _by_slices(column, lambda ids: [None if i is None else decode(i) for i in ids], pa.string())
 
     return texts(ids)
 

@@ -33,6 +33,17 @@ def test_ids_equal_those_of_the_library(library, pairs):
     assert [pairs.decode(np.array(i, "<u4").tobytes()) for i in ids] == texts
 
 
+def test_words_that_come_again_are_encoded_once():
+    pairs, rng, computed = BytePairs(default_tokenizer(), 50), random.Random(5), []
+    ids = pairs._ids
+    pairs._ids = lambda piece: computed.append(piece) or ids(piece)
+    for _ in range(5):
+        made_up = ["".join(rng.choices("bdfgk", k=9)) for _ in range(60)]
+        assert len(list(pairs.encode([" ".join(["The", "river", *made_up])]))) == 1
+    assert computed.count(b" river") == 1
+    assert len(pairs._known) < 150
+
+
 def test_two_tokens_are_compatible_when_their_text_encodes_to_them(library, pairs):
     rng = random.Random(4)
     size = library.get_vocab_size() - 1
