@@ -352,14 +352,16 @@ def accepted_files(feeds: DataFrame, objects: DataFrame, findings: DataFrame) ->
     return data_files(feeds, objects).join(stopped, "subjob_id", "left_anti").join(bad_files, FILE_KEY, "left_anti")
 
 
-def ingest_ready_records(feeds: DataFrame, accepted: DataFrame, lines: DataFrame) -> DataFrame:
+def ingest_ready_records(
+    feeds: DataFrame, accepted: DataFrame, lines: DataFrame, blocks: DataFrame | None = None
+) -> DataFrame:
     """Records of the ``accepted`` files, bound to their feed's column names.
 
     Only the text of these files is parsed.  Records are dealt by file, so that a feed gets
     few output files and a hot feed many tasks; names are bound after that, as they would
-    be shuffled with every record.
+    be shuffled with every record.  ``blocks``: the ``record_blocks`` of these files, if known.
     """
-    recs = records(file_lines(accepted, lines)).hint("rebalance", *FILE_KEY)
+    recs = records(file_lines(accepted, lines), blocks).hint("rebalance", *FILE_KEY)
     names = F.array_distinct(_header_names(F.col("headers")))
     columns = feeds.select("subjob_id", names.alias("names"), _first_positions(F.col("headers")).alias("positions"))
     return join_to_listing(recs, columns, "subjob_id").select(

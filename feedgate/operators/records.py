@@ -19,7 +19,9 @@ scan, done here without ever sending one file to one task:
 Per-block record counts are kept for both possible block start states, so row
 counts come from the block summaries alone and the line-level join is needed
 only to assemble record text.  For that the scanned lines are stored once, since
-the block summaries and the records of one and of several lines all read them.  All expressions are built-in (JVM-side regular
+the block summaries and the records of one and of several lines all read them.
+Where an earlier step has summed up the blocks already, the lines are placed in
+their records as they are scanned, and only that is stored.  All expressions are built-in (JVM-side regular
 expressions), and the one aggregate that concatenates lines touches only the
 lines of multi-line records.
 """
@@ -101,25 +103,49 @@ def line_summaries(file_text: DataFrame) -> DataFrame:
     return body.withColumn("t0", t0).withColumn("t1", t1).withColumn("blank", is_blank(F.col("text")))
 
 
-def record_lines(file_text: DataFrame) -> tuple[DataFrame, DataFrame]:
+def record_lines(file_text: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
     """Resolve record boundaries of body lines (``line_no >= 2``).
 
-    Input: subjob_id, file_name, line_no, line.  Returns ``(lines, blocks)``:
-
-    * ``lines``: subjob_id, file_name, line_no, text, state (0 = the line starts
-      outside quotes), start (the line starts a record), ends_open (a record
-      started here continues on the next line), record_no;
-    * ``blocks``: subjob_id, file_name, blk, starts -- records begun per block.
+    Input: subjob_id, file_name, line_no, line, and the :func:`record_blocks` of these files
+    if they are known.  Output: subjob_id, file_name, line_no, text, state (0 = the line starts
+    outside quotes), start (the line starts a record), ends_open (a record started here
+    continues on the next line), record_no.
     """
-    return scan_lines(line_summaries(file_text), stored=True)
+    body = _scanned_lines(line_summaries(file_text))
+    if blocks is None:
+        body = written(body.drop("t1", "last_set", "in_a", "in_b"), "scanned-lines")
+        blocks = _block_starts(body)
+    lines = _with_block_starts(body, blocks)
+    state = F.when(F.col("blk_state") == 0, F.col("s0")).otherwise(F.col("s1"))
+    run = F.when(F.col("blk_state") == 0, F.col("run0")).otherwise(F.col("run1"))
+    return lines.select(
+        *FILE_KEY,
+        "line_no",
+        "text",
+        state.alias("state"),
+        ((state == 0) & ~F.col("blank")).alias("start"),
+        (F.col("t0") == 1).alias("ends_open"),
+        (F.col("starts_before") + run).cast("bigint").alias("record_no"),
+    )
 
 
-def scan_lines(summary: DataFrame, stored: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The prefix scan of :func:`record_lines` over :func:`line_summaries` rows.
+def record_blocks(file_text: DataFrame) -> DataFrame:
+    """Where records stand at each block of body lines, from one reading of the text.
 
-    Without a ``text`` column only the block counts are usable.  ``stored`` keeps the
-    scanned lines in the work folder, for results that read them more than once.
+    Columns: subjob_id, file_name, blk, blk_state (1 = the block starts inside quotes),
+    starts (records begun in it) and starts_before (those begun in the file before it).
     """
+    return _block_starts(_scanned_lines(line_summaries(file_text)))
+
+
+def _start_columns() -> tuple[Column, Column]:
+    """1 where a line starts a record, if its block starts outside / inside quotes."""
+    return tuple(((F.col(state) == 0) & ~F.col("blank")).cast("int") for state in ("s0", "s1"))
+
+
+def _scanned_lines(summary: DataFrame) -> DataFrame:
+    """:func:`line_summaries` rows with their start state and the records begun up to them in
+    their block, for both possible start states of the block."""
     body = (
         summary.withColumn("a", F.when(F.col("t0") == F.col("t1"), F.lit(0)).otherwise(F.lit(1)))
         .withColumn("b", F.col("t0"))
@@ -141,13 +167,14 @@ def scan_lines(summary: DataFrame, stored: bool = False) -> tuple[DataFrame, Dat
     s_if0 = _apply(F.lit(0), F.col("in_a"), F.col("in_b"))
     s_if1 = _apply(F.lit(1), F.col("in_a"), F.col("in_b"))
     body = body.withColumn("s0", s_if0).withColumn("s1", s_if1)
-    start0 = ((F.col("s0") == 0) & ~F.col("blank")).cast("int")
-    start1 = ((F.col("s1") == 0) & ~F.col("blank")).cast("int")
-    body = body.withColumn("run0", F.sum(start0).over(upto)).withColumn("run1", F.sum(start1).over(upto))
-    if stored:
-        body = written(body.drop("t1", "last_set", "in_a", "in_b"), "scanned-lines")
+    start0, start1 = _start_columns()
+    return body.withColumn("run0", F.sum(start0).over(upto)).withColumn("run1", F.sum(start1).over(upto))
+
 
+def _block_starts(body: DataFrame) -> DataFrame:
+    """:func:`record_blocks` from :func:`_scanned_lines` rows."""
     # Whole-block composition and record counts for both start states.
+    start0, start1 = _start_columns()
     last = F.max(F.when(F.col("a") == 0, F.struct("line_no", F.col("flips_upto").alias("flips"), "b")))
     blk = body.groupBy(*FILE_KEY, "blk").agg(
         F.min("a").alias("a"),
@@ -181,23 +208,7 @@ def scan_lines(summary: DataFrame, stored: bool = False) -> tuple[DataFrame, Dat
         "starts_before",
         F.coalesce(F.sum("starts").over(f_before), F.lit(0)),
     )
-    blocks = blk.select(*FILE_KEY, "blk", "blk_state", "starts", "starts_before")
-
-    lines = _with_block_starts(body, blocks) if stored else body.join(blocks, [*FILE_KEY, "blk"])
-    state = F.when(F.col("blk_state") == 0, F.col("s0")).otherwise(F.col("s1"))
-    run = F.when(F.col("blk_state") == 0, F.col("run0")).otherwise(F.col("run1"))
-    text = F.col("text") if "text" in summary.columns else F.lit(None).cast("string").alias("text")
-    lines = lines.select(
-        *FILE_KEY,
-        "line_no",
-        text,
-        state.alias("state"),
-        ((state == 0) & ~F.col("blank")).alias("start"),
-        (F.col("t0") == 1).alias("ends_open"),
-        (F.col("starts_before") + run).cast("bigint").alias("record_no"),
-        "blank",
-    )
-    return lines, blocks.select(*FILE_KEY, "blk", "starts")
+    return blk.select(*FILE_KEY, "blk", "blk_state", "starts", "starts_before")
 
 
 def _with_block_starts(body: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -212,14 +223,22 @@ def _with_block_starts(body: DataFrame, blocks: DataFrame) -> DataFrame:
     return joined.fillna(0, ["blk_state", "starts_before"])
 
 
-def records(file_text: DataFrame) -> DataFrame:
-    """One row per CSV record: subjob_id, file_name, record_no, fields (array of text)."""
-    lines, _ = record_lines(file_text)
-    single = lines.where(F.col("start") & ~F.col("ends_open")).select(
-        *FILE_KEY, "record_no", F.col("text").alias("record_text")
+def records(file_text: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """One row per CSV record: subjob_id, file_name, record_no, fields (array of text).
+
+    ``blocks``: the :func:`record_blocks` of these files, if an earlier step has found them.
+    """
+    lines = (
+        record_lines(file_text, blocks)
+        .where(F.col("start") | (F.col("state") == 1))
+        .select(*FILE_KEY, "record_no", "line_no", "text", (F.col("start") & ~F.col("ends_open")).alias("whole"))
     )
+    if blocks is not None:
+        # Read twice below; stretches without records of several lines are skipped the second time.
+        lines = written(lines, "record-lines")
+    single = lines.where("whole").select(*FILE_KEY, "record_no", F.col("text").alias("record_text"))
     multi = (
-        lines.where((F.col("start") & F.col("ends_open")) | (F.col("state") == 1))
+        lines.where("NOT whole")
         .groupBy(*FILE_KEY, "record_no")
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
         .select(
@@ -235,12 +254,11 @@ def records(file_text: DataFrame) -> DataFrame:
 
 def record_counts(file_text: DataFrame) -> DataFrame:
     """Records per file that has body lines: subjob_id, file_name, row_cnt."""
-    return summary_counts(line_summaries(file_text))
+    return block_counts(record_blocks(file_text))
 
 
-def summary_counts(summary: DataFrame) -> DataFrame:
-    """Records per file from :func:`line_summaries` rows: subjob_id, file_name, row_cnt."""
-    _, blocks = scan_lines(summary)
+def block_counts(blocks: DataFrame) -> DataFrame:
+    """Records per file from its :func:`record_blocks`: subjob_id, file_name, row_cnt."""
     return blocks.groupBy(*FILE_KEY).agg(F.sum("starts").cast("bigint").alias("row_cnt"))
 
 

@@ -235,16 +235,19 @@ def failure_alerts(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> D
 def ingest_ready_records(spark: SparkSession, base: str, as_of: _dt.date = AS_OF) -> DataFrame:
     """Accepted records, written per feed to a new raw ingestion area and read back from it."""
     t = _landing(spark, base)
-    return _ingest(t, _accepted_files(t, as_of))
+    # Validation counts the records of these blocks, ingestion then finds each line's record by them.
+    text = records.file_lines(records.data_files(t.feeds, t.objects), t.lines)
+    blocks = written(records.record_blocks(text), "record-blocks")
+    return _ingest(t, _accepted_files(t, as_of, blocks), blocks)
 
 
-def _accepted_files(t: Landing, as_of: _dt.date) -> DataFrame:
-    findings = written(rules.validate_feeds(t.feeds, t.rules, t.objects, t.lines, as_of), "findings")
+def _accepted_files(t: Landing, as_of: _dt.date, blocks: DataFrame | None = None) -> DataFrame:
+    findings = written(rules.validate_feeds(t.feeds, t.rules, t.objects, t.lines, as_of, blocks=blocks), "findings")
     return written(analysis.accepted_files(t.feeds, t.objects, findings), "accepted-files")
 
 
-def _ingest(t: Landing, accepted: DataFrame) -> DataFrame:
-    ready = analysis.ingest_ready_records(t.feeds, accepted, t.lines)
+def _ingest(t: Landing, accepted: DataFrame, blocks: DataFrame) -> DataFrame:
+    ready = analysis.ingest_ready_records(t.feeds, accepted, t.lines, blocks)
     area = fresh_dir(ready.sparkSession, "raw-records")
     ready.write.partitionBy("subjob_id").parquet(area)
     return ready.sparkSession.read.schema(ready.schema).parquet(area).select(*ready.columns)
