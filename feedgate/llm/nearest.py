Nearest neighbours: score each vector once per query

Symptom: op3_nearest_neighbours spent most of its CPU time in Python, looking through the same vectors again and again.
Evidence: A query that ascends to shorter prefixes copied and scored all matches at every level, though a shorter prefix matches all that a longer one did. Marking the matches took a Python step for each of the 96 trees at every level.
Fix: A query keeps its nearest vectors so far and scores only those that a level adds. Matches are marked for 32 trees at a time, which keeps peak memory where it was.
Effect: at 0.6 GB of input CPU 330 -> 288 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 12434 -> 7376 s, shuffle 8.06 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 122 -> 75 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 0.6 GB of input CPU 231 -> 159 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -37,6 +37,8 @@ LEVELS = (32, 26, 21, 17, 14, 12, 11, 10, 9, 8, 7, 6, 5, 4, 3, 2, 1, 0)
 #: Probability of meeting a vector as near as the last neighbour.
 FOUND = 0.93
 SHARD_ROWS, BLOCK_ROWS = 16_384, 1_024
+#: Queries whose matches are looked up together.
+LOOKED_UP = 128
 #: A query table's share: every row whose id it divides.
 QUERY_EVERY = 20
 
@@ -60,37 +62,51 @@ class PrefixForest:
         """Each query's nearest vectors (positions, scores); ``own`` is its own position or -1."""
         strings = self._strings(np.concatenate([queries, np.zeros((len(queries), 1))], axis=1))
         lengths = np.linalg.norm(queries, axis=1) * self.longest
-        answers: list = [None] * len(queries)
-        open_ = np.arange(len(queries))
-        seen = np.zeros(len(self.vectors), bool)
-        for level in LEVELS:
-            first = strings[:, open_] >> (32 - level) << (32 - level)
-            low = np.stack([np.searchsorted(s, f) for s, f in zip(self.strings, first)])
-            high = np.stack([np.searchsorted(s, f + (1 << (32 - level))) for s, f in zip(self.strings, first)])
-            enough = (high - low).sum(axis=0) >= 2 * count
-            for at in np.flatnonzero(enough | (level == 0)).tolist():
-                query = open_[at]
-                seen[:] = False
-                for order, a, b in zip(self.order, low[:, at].tolist(), high[:, at].tolist()):
-                    seen[order[a:b]] = True
-                if own[query] >= 0:
-                    seen[own[query]] = False
-                rows = np.flatnonzero(seen)
-                if len(rows) < count and level:
-                    continue
-                scores = np.einsum("ij,j->i", self.vectors[rows], queries[query])
-                if len(rows) > count:
-                    worst = np.partition(scores, len(rows) - count)[len(rows) - count]
-                    rows, scores = rows[scores >= worst], scores[scores >= worst]
-                angle = np.arccos(np.clip(scores.min() / lengths[query], -1, 1)) if len(rows) else 0
-                if not level or (1 - (1 - angle / np.pi) ** level) ** TREES <= 1 - FOUND:
-                    best = np.lexsort((ids[rows], -scores))[:count]
-                    answers[query] = rows[best], scores[best]
-            open_ = np.array([q for q in open_.tolist() if answers[q] is None], dtype=np.int64)
-            if not len(open_):
-                break
+        answers = []
+        for at in range(0, len(queries), LOOKED_UP):
+            begins, ends = self._matches(strings[:, at : at + LOOKED_UP])
+            for k in range(begins.shape[2]):
+                answers.append(self._ascend(queries[at + k], lengths[at + k], own[at + k], begins[:, :, k], ends[:, :, k], ids, count))
         return answers
 
+    def _matches(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By level, tree and query: where the vectors that share the query's prefix begin and end in ``order``."""
+        first = np.stack([strings >> (32 - level) << (32 - level) for level in LEVELS], axis=1)
+        after = first + np.array([1 << (32 - level) for level in LEVELS])[:, None]
+        return tuple(np.stack([np.searchsorted(s, x) for s, x in zip(self.strings, side)], axis=1) for side in (first, after))
+
+    def _ascend(
+        self, query: np.ndarray, length: float, own: int, begins: np.ndarray, ends: np.ndarray, ids: np.ndarray, count: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One query's nearest vectors; ``begins`` and ``ends`` tell its matches by level and tree."""
+        sizes = ends - begins
+        # All trees in one row, each with its matches side by side.
+        order, begins = self.order.ravel(), begins + np.arange(TREES) * len(self.vectors)
+        seen = np.zeros(len(self.vectors), bool)
+        if own >= 0:
+            seen[own] = True
+        rows, scores = np.zeros(0, np.int64), np.zeros(0)
+        for level, first, size in zip(LEVELS, begins, sizes):
+            if level and size.sum() < 2 * count:
+                continue
+            before = seen.copy()
+            for k in range(0, TREES, 32):  # a third of the trees at a time, as each may match the whole shard
+                few = size[k : k + 32]
+                seen[order[np.repeat(first[k : k + 32] - few.cumsum() + few, few) + np.arange(few.sum())]] = True
+            # A shorter prefix matches all that a longer one did, so only what it adds is scored.
+            new = np.flatnonzero(seen != before)
+            rows = np.concatenate([rows, new])
+            scores = np.concatenate([scores, np.einsum("ij,j->i", self.vectors.take(new, axis=0), query)])
+            if len(rows) < count and level:
+                continue
+            if len(rows) > count:
+                worst = np.partition(scores, len(rows) - count)[len(rows) - count]
+                rows, scores = rows[scores >= worst], scores[scores >= worst]
+            angle = np.arccos(np.clip(scores.min() / length, -1, 1)) if len(rows) else 0
+            if not level or (1 - (1 - angle / np.pi) ** level) ** TREES <= 1 - FOUND:
+                best = np.lexsort((ids[rows], -scores))[:count]
+                return rows[best], scores[best]
+
 
 def nearest(queries: DataFrame, vectors: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's nearest vectors, without its own row.

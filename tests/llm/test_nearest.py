@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from feedgate.llm.nearest import nearest, searchable
+from feedgate.llm.nearest import PrefixForest, nearest, searchable
 
 SCHEMA = "vec_id long, embedding array<float>, row string, block string, score double"
 
@@ -38,3 +38,32 @@ def test_few_rows_and_repeated_rows(spark):
     assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in got) == [(0, 1, 0), (0, 1, 0), (0, 2, 3), (0, 2, 3)]
     empty = searchable(spark.createDataFrame([], SCHEMA))
     assert nearest(empty, empty).count() == 0
+
+
+class _Read:
+    """Vectors that note which rows are taken from them."""
+
+    def __init__(self, rows: np.ndarray):
+        self.rows, self.taken = rows, []
+
+    def __len__(self) -> int:
+        return len(self.rows)
+
+    def take(self, at: np.ndarray, axis: int) -> np.ndarray:
+        self.taken += at.tolist()
+        return self.rows.take(at, axis)
+
+
+def test_a_query_scores_no_vector_twice():
+    vectors = np.random.default_rng(4).normal(size=(2000, 24))
+    vectors[10:14] = vectors[10]
+    ids = np.arange(2000) // 2  # every id comes twice
+    forest = PrefixForest(vectors, float(np.linalg.norm(vectors, axis=1).max()) * (1 + 1e-9))
+    forest.vectors = read = _Read(vectors)
+    for query in (10, 500):
+        read.taken = []
+        [(rows, scores)] = forest.search(vectors[[query]], np.array([query]), ids, 20)
+        assert len(read.taken) == len(set(read.taken)) and query not in read.taken
+        assert set(rows.tolist()) <= set(read.taken)
+        assert np.allclose(scores, vectors[rows] @ vectors[query], rtol=1e-12, atol=1e-12)
+        assert len(rows) == 20
