@@ -196,7 +196,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int) ->
             out.append(100 * common >= SIMILARITY * (len(a) + len(b) - common))
         return pa.array(out, pa.bool_())
 
-    found = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), docs, sets, words)
+    # Written once: both sides of the pairs read it, and making it moves whole texts.
+    found = saved(full_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), docs, sets, words), "pair-sets")
     left, right = (found.select(F.col("set_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab")
     return pairs.join(left, "a").join(right, "b").filter(alike("of_a", "of_b")).select("a", "b")
 

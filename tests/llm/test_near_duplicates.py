@@ -5,7 +5,7 @@ import random
 import pytest
 
 from feedgate.llm.components import components
-from feedgate.llm.near_duplicates import near_duplicates
+from feedgate.llm.near_duplicates import confirmed, near_duplicates
 from feedgate.llm.shingles import shingle_sets
 
 
@@ -76,6 +76,17 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_pairs_are_confirmed_on_texts_that_are_read_once(spark):
+    """Made-up texts; an id that comes twice, and texts that are missing or empty, are among them."""
+    texts = [(1, "a b c d e f g h i j k"), (2, "a b c d e f g h i j"), (3, "x y z"), (3, "x y z"), (4, None), (5, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    sets = spark.createDataFrame([(bytes([k]), k) for k in range(1, 6)], "set_id binary, doc_id long")
+    pairs = spark.createDataFrame([(b"\x01", b"\x02"), (b"\x01", b"\x03")], "a binary, b binary")
+    found = confirmed(pairs, docs, sets, 2)
+    assert [(bytes(r["a"]), bytes(r["b"])) for r in found.collect()] == [(b"\x01", b"\x02")]
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(3)
     names = rng.sample(range(10_000), 600)
